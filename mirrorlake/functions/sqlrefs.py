@@ -1,0 +1,188 @@
+"""Names of the tables and views a Spark SQL statement reads, found by a small tokenizer.
+
+The engine asks Spark's own parser for the names in the one statement it is about to run
+(:func:`mirrorlake.plans.engine.statement_relations`).  Over a whole query log that parser is out
+of reach of executor tasks, so :func:`read_names_udf` runs this tokenizer inside Arrow batches.
+It recognises relation positions (after ``FROM``, ``JOIN`` and commas of a ``FROM`` list, in
+CTE bodies, subqueries and every set-operation branch) and skips comments, string literals,
+table functions, references to CTEs in scope and ``INSERT`` targets.
+"""
+
+import re
+
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_TOKEN = re.compile(
+    r"""(?P<ws>\s+)
+      | (?P<line>--[^\n]*)
+      | (?P<block>/\*)
+      | (?P<sq>'(?:[^'\\]|\\.)*')
+      | (?P<dq>"(?:[^"\\]|\\.)*")
+      | (?P<bq>`(?:[^`]|``)*`)
+      | (?P<word>\w+)
+      | (?P<punct>.)""",
+    re.S | re.X,
+)
+
+# Keywords that end a FROM clause at the depth where it opened.
+_CLAUSE_END = {
+    "where", "group", "having", "order", "limit", "offset", "union", "intersect", "except",
+    "minus", "window", "qualify", "sort", "cluster", "distribute", "select", "insert",
+}
+# Words that may stand in a relation position without being a table name.
+_NOT_A_NAME = {"select", "with", "values", "lateral", "table", "unnest"}
+
+
+class _Unparsable(Exception):
+    pass
+
+
+def _tokens(text):
+    """List of (kind, value): kind is 'word', 'ident' (backticked), or 'p' (punctuation)."""
+    out = []
+    pos, n = 0, len(text)
+    while pos < n:
+        m = _TOKEN.match(text, pos)
+        kind = m.lastgroup
+        if kind == "block":
+            depth, j = 1, m.end()
+            while depth and j < n:
+                if text.startswith("/*", j):
+                    depth, j = depth + 1, j + 2
+                elif text.startswith("*/", j):
+                    depth, j = depth - 1, j + 2
+                else:
+                    j += 1
+            if depth:
+                raise _Unparsable()
+            pos = j
+            continue
+        pos = m.end()
+        if kind in ("ws", "line"):
+            continue
+        value = m.group(kind)
+        if kind in ("sq", "dq"):
+            out.append(("lit", value))
+        elif kind == "bq":
+            out.append(("ident", value[1:-1].replace("``", "`")))
+        elif kind == "word":
+            out.append(("word", value))
+        else:
+            if value in "'\"`":
+                raise _Unparsable()
+            out.append(("p", value))
+    return out
+
+
+def read_names(text):
+    """Distinct relation names a statement reads, parts joined by '.', case as written."""
+    if text is None:
+        return []
+    try:
+        toks = _tokens(text)
+    except _Unparsable:
+        return []
+    if not toks:
+        return []
+    names = []
+    depth = 0
+    in_from = {}  # depth -> inside a FROM clause
+    ctes = []  # (depth, lower-cased CTE names visible from that depth on)
+    expect_rel = False
+    skip_target = False
+    cte_depth = None  # depth of an open WITH list
+    cte_expect_name = False
+    i, n = 0, len(toks)
+
+    def is_name_tok(k):
+        return k < n and toks[k][0] in ("word", "ident")
+
+    def visible_cte(name):
+        low = name.lower()
+        return any(low in s for _, s in ctes)
+
+    while i < n:
+        kind, val = toks[i]
+        low = val.lower() if kind == "word" else None
+        if cte_expect_name and kind in ("word", "ident"):
+            if low == "recursive":
+                i += 1
+                continue
+            ctes.append((depth, {val.lower()}))
+            cte_expect_name = False
+            i += 1
+            continue
+        if (expect_rel or skip_target) and kind in ("word", "ident") and low not in _NOT_A_NAME:
+            parts = [val]
+            j = i + 1
+            while j + 1 < n and toks[j] == ("p", ".") and is_name_tok(j + 1):
+                parts.append(toks[j + 1][1])
+                j += 2
+            is_function = j < n and toks[j] == ("p", "(")
+            if skip_target:
+                skip_target = False
+            elif not is_function and not (len(parts) == 1 and visible_cte(parts[0])):
+                names.append(".".join(parts))
+            expect_rel = False
+            i = j
+            continue
+        expect_rel = False
+        if kind == "p":
+            if val == "(":
+                depth += 1
+                nxt = toks[i + 1] if i + 1 < n else None
+                if toks[i - 1 if i else 0] in (("word", "from"),) or (
+                    i and toks[i - 1][0] == "word" and toks[i - 1][1].lower() in ("from", "join")
+                ):
+                    if nxt is not None and not (nxt[0] == "word" and nxt[1].lower() in ("select", "with", "values", "from")) and nxt != ("p", "("):
+                        in_from[depth] = True
+                        expect_rel = True
+            elif val == ")":
+                in_from.pop(depth, None)
+                ctes = [(d, s) for d, s in ctes if d < depth]
+                if cte_depth is not None and depth <= cte_depth:
+                    cte_depth = None
+                depth -= 1
+            elif val == ",":
+                if cte_depth == depth:
+                    cte_expect_name = True
+                elif in_from.get(depth):
+                    expect_rel = True
+            i += 1
+            continue
+        if kind == "word":
+            if low == "from":
+                in_from[depth] = True
+                expect_rel = True
+            elif low == "join":
+                expect_rel = True
+            elif low == "with":
+                cte_depth = depth
+                cte_expect_name = True
+            elif low == "insert":
+                j = i + 1
+                while j < n and toks[j][0] == "word" and toks[j][1].lower() in ("into", "overwrite", "table"):
+                    j += 1
+                skip_target = True
+                i = j
+                continue
+            elif low in _CLAUSE_END:
+                in_from[depth] = False
+                if low in ("select", "insert") and cte_depth == depth:
+                    cte_depth = None
+        i += 1
+    seen, out = set(), []
+    for name in names:
+        if name not in seen:
+            seen.add(name)
+            out.append(name)
+    return out
+
+
+def _read_names_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(read_names)
+
+
+read_names_udf = F.pandas_udf(_read_names_batch, T.ArrayType(T.StringType()))
