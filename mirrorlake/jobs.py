@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import DEFAULT_NOW
 from mirrorlake.operators import freshness, reads, registry, runs, storage, views
+from mirrorlake.sources import lake
 from mirrorlake.tables import Tables
 
 
@@ -248,3 +249,59 @@ def storage_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_partition_values(spark: SparkSession, folder: str) -> DataFrame:
     return storage.file_partition_values(Tables(spark, folder).file_inventory)
+
+
+# Jobs that write: each result is committed as a new version of a folder under the lake root
+# (``mirrorlake.lake.root``) and returned as read back from the committed files.
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out or f"{lake.lake_root(spark)}/{name}"
+
+
+def schedule_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine mirrors rows whose cutoff would be refused at registration."""
+    bad = freshness.schedule_violations(Tables(spark, folder).mirrors)
+    return lake.write_and_read(bad, _out(spark, out, "quarantine/schedules"))
+
+
+def stamp_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine refresh log rows whose stamp is present but not a valid stamp."""
+    bad = freshness.invalid_stamp_rows(Tables(spark, folder).refresh_log)
+    return lake.write_and_read(bad, _out(spark, out, "quarantine/stamps"))
+
+
+def log_checkpoint(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Condense the refresh log per id and commit it as a checkpoint later runs advance from."""
+    state = lake.write_and_read(freshness.log_checkpoint(Tables(spark, folder).refresh_log),
+                                _out(spark, out, "log_checkpoint"))
+    return state.select(*freshness.CHECKPOINT_COLUMNS)
+
+
+def session_recover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered mirror id, the snapshot the refresh log says to serve."""
+    t = Tables(spark, folder)
+    return freshness.session_recover_plan(t.mirrors, t.refresh_log)
+
+
+def registry_compact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Commit the mirror registry without exact repeats as a new registry version."""
+    rows = registry.distinct_mirror_rows(Tables(spark, folder).mirrors)
+    return lake.write_and_read(rows, _out(spark, out, "registry/mirrors"))
+
+
+def registry_delete(spark: SparkSession, folder: str, ids: DataFrame | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Delete mirrors by id (default: ids of rows whose connection is missing); commit the rest."""
+    t = Tables(spark, folder)
+    mirrors = t.mirrors
+    if ids is None:
+        ids = registry.orphan_ids(mirrors, t.connections)
+    return lake.write_and_read(registry.surviving_rows(mirrors, ids), _out(spark, out, "registry/mirrors"))
+
+
+def workload_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refresh a time-ordered replay of the whole query log would cause."""
+    from mirrorlake.operators.replay import workload_replay as replay
+
+    t = Tables(spark, folder)
+    return replay(t.statements, t.mirrors, t.refresh_log)

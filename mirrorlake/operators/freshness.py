@@ -167,20 +167,59 @@ def refresh_log_gaps(refresh_log: DataFrame) -> DataFrame:
     return candidates.join(present, ["table_id", "missing_version"], "left_anti")
 
 
-def log_checkpoint(refresh_log: DataFrame) -> DataFrame:
-    """One row per id with what freshness and recovery need from its whole history."""
-    return (
-        refresh_log.groupBy("table_id").agg(
-            F.max("version").alias("max_version"),
-            F.max(F.when(F.col("stamp").isNotNull(), F.col("version"))).alias("stamped_version"),
-            F.max_by(F.col("stamp"), F.when(F.col("stamp").isNotNull(), F.col("version"))).alias("last_stamp"),
-            F.max(F.when(F.col("path").isNotNull(), F.col("version"))).alias("served_version"),
-            F.max_by(F.col("path"), F.when(F.col("path").isNotNull(), F.col("version"))).alias("served_path"),
-            F.count_distinct("version").alias("n_versions"),
-        )
+CHECKPOINT_COLUMNS = ["table_id", "max_version", "stamped_version", "last_stamp", "served_version",
+                      "served_path", "n_versions"]
+
+
+def _condense(rows: DataFrame) -> DataFrame:
+    """Per id: highest version, latest stamped and latest pathed versions, and the distinct versions."""
+    stamped = F.when(F.col("stamp").isNotNull(), F.col("version"))
+    pathed = F.when(F.col("path").isNotNull(), F.col("version"))
+    return rows.groupBy("table_id").agg(
+        F.max("version").alias("max_version"),
+        F.max(stamped).alias("stamped_version"),
+        F.max_by(F.col("stamp"), stamped).alias("last_stamp"),
+        F.max(pathed).alias("served_version"),
+        F.max_by(F.col("path"), pathed).alias("served_path"),
+        F.array_sort(F.collect_set("version")).alias("versions"),
+        F.max("logged_at").alias("through"),
     )
 
 
+def log_checkpoint(refresh_log: DataFrame) -> DataFrame:
+    """One row per id with what freshness and recovery need from its whole history.
+
+    Besides the reported columns the state keeps ``versions`` (the id's distinct versions, one
+    entry per refresh, so bounded by the id's own history) and ``through`` (the latest
+    ``logged_at`` folded in), which let :func:`advance_checkpoint` fold in later rows exactly.
+    """
+    return _condense(refresh_log).withColumn("n_versions", F.size("versions").cast("long"))
+
+
+def advance_checkpoint(state: DataFrame, refresh_log: DataFrame) -> DataFrame:
+    """Fold the log rows appended after a checkpoint into it, reading only those rows.
+
+    Rows are selected by ``logged_at`` later than the checkpoint's overall high-water mark; the
+    filter reaches the Parquet scan, so older row groups are skipped by their statistics.
+    """
+    through = state.agg(F.max("through")).first()[0]
+    if through is not None:
+        refresh_log = refresh_log.filter(F.col("logged_at") > F.lit(through).cast("timestamp_ntz"))
+    delta = _condense(refresh_log)
+    merged = state.select(*CHECKPOINT_COLUMNS[:-1], "versions", "through").unionByName(delta)
+    stamped = F.when(F.col("last_stamp").isNotNull(), F.col("stamped_version"))
+    pathed = F.when(F.col("served_path").isNotNull(), F.col("served_version"))
+    return merged.groupBy("table_id").agg(
+        F.max("max_version").alias("max_version"),
+        F.max(stamped).alias("stamped_version"),
+        F.max_by(F.col("last_stamp"), stamped).alias("last_stamp"),
+        F.max(pathed).alias("served_version"),
+        F.max_by(F.col("served_path"), pathed).alias("served_path"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
+        F.max("through").alias("through"),
+    ).withColumn("n_versions", F.size("versions").cast("long"))
+
+
 def snapshot_retention(refresh_log: DataFrame, now=DEFAULT_NOW, keep_days: int = 7) -> DataFrame:
     """Old snapshot directories below the served version and older than the retention period."""
     now_c = now_literal(now)
