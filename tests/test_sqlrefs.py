@@ -1,0 +1,44 @@
+import pytest
+
+from mirrorlake.functions.sqlrefs import read_names
+
+CASES = [
+    ("SELECT * FROM db.t", ["db.t"]),
+    ("select a from `db`.`t` join other.u on a = b", ["db.t", "other.u"]),
+    ("SELECT 1 FROM cat.db.t, db.u AS x, v", ["cat.db.t", "db.u", "v"]),
+    ("WITH c AS (SELECT * FROM db.src) SELECT * FROM c JOIN db.t USING (k)", ["db.src", "db.t"]),
+    ("SELECT * FROM db.a UNION ALL SELECT * FROM db.b EXCEPT SELECT * FROM db.c", ["db.a", "db.b", "db.c"]),
+    ("SELECT * FROM db.t WHERE k IN (SELECT k FROM db.u) AND EXISTS (SELECT 1 FROM db.w)",
+     ["db.t", "db.u", "db.w"]),
+    ("SELECT (SELECT max(x) FROM db.s) AS m FROM db.t", ["db.s", "db.t"]),
+    ("INSERT INTO db.target SELECT * FROM db.src", ["db.src"]),
+    ("INSERT OVERWRITE TABLE db.target SELECT * FROM db.src", ["db.src"]),
+    ("SELECT * FROM db.t -- FROM db.comment\n", ["db.t"]),
+    ("SELECT * /* FROM db.block */ FROM db.t", ["db.t"]),
+    ("SELECT 'FROM db.literal' AS s FROM db.t", ["db.t"]),
+    ("SELECT * FROM range(10)", []),
+    ("SELECT * FROM (SELECT * FROM db.inner) x", ["db.inner"]),
+    ("select * from DB.T join db.t on 1=1", ["DB.T", "db.t"]),
+    ("SELECT * FROM `a.b`.c", ["a.b.c"]),
+    ("", []),
+    (None, []),
+    ("SELECT * FROM db.t WHERE s = 'unterminated", []),
+]
+
+
+@pytest.mark.parametrize("sql,names", CASES)
+def test_read_names(sql, names):
+    assert read_names(sql) == names
+
+
+def test_statement_tables_distinct_per_statement(spark):
+    from conftest import rows_of, table
+    from mirrorlake.operators.reads import statement_tables
+
+    st = table(spark, "statements", [
+        (1, "u", None, "SELECT * FROM db.t JOIN db.t t2 ON 1=1", None),
+        (1, "u", None, "SELECT * FROM db.t JOIN db.t t2 ON 1=1", None),
+        (2, "u", None, None, None),
+        (3, "u", None, "", None),
+    ])
+    assert rows_of(statement_tables(st)) == [(1, "db.t")]
