@@ -39,6 +39,8 @@ from mirrorlake.sources import lake
 REGISTRIES = {"connections": schemas.CONNECTIONS, "mirrors": schemas.MIRRORS,
               "refresh_log": schemas.REFRESH_LOG}
 DEFAULT_CONCURRENCY = 3
+# Source counts run at once while registering a batch of mirrors.
+SOURCE_CHECKS_AT_ONCE = 8
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("table_id", T.StringType()), T.StructField("status", T.StringType()),
@@ -165,8 +167,7 @@ class Lake:
         known = self.connections.select(config_fingerprint().alias("fingerprint")).distinct()
         batch = (with_fp.groupBy("fingerprint").agg(
             F.count(F.lit(1)).alias("n_payloads"),
-            F.min_by(F.struct(*[c for c in fields if c != "conn_id"]),
-                     F.xxhash64(*[c for c in fields if c != "conn_id"])).alias("cfg"))
+            F.min_by(F.struct(*[c for c in fields if c != "conn_id"]), "conn_id").alias("cfg"))
             .withColumn("conn_id", F.concat(F.lit("conn-"), F.substring("fingerprint", 1, 20)))
             .join(known.withColumn("duplicate", F.lit(True)), "fingerprint", "left"))
         # The connection registry is a short list of configurations, so probing is a driver loop.
@@ -213,8 +214,8 @@ class Lake:
         candidates = (first.join(shared, lname == F.col("_ln")).drop("_ln")
                       .withColumn("lake_name_shared", F.col("_n") > 1).drop("_n")
                       .join(taken, lname == F.col("_ln"), "left").drop("_ln"))
-        outcomes, accepted, claimed = [], [], set()
-        for r in candidates.orderBy(*key).collect():
+        decided, to_check, claimed = [], [], set()
+        for r in candidates.orderBy(*key).toLocalIterator():
             name = (r["lake_db"].lower(), r["lake_table"].lower())
             if not r["conn_found"]:
                 status = "orphan"
@@ -224,13 +225,30 @@ class Lake:
                 status = "name_taken"
             else:
                 claimed.add(name)
+                status = None
+                to_check.append(r["row"].asDict())
+            decided.append((r, status))
+        # Each source is counted once; the counts run side by side, each an ordinary Spark job.
+        sources = self._sources()
+
+        def answers(mirror):
+            try:
+                sources[mirror["conn_id"]].read(mirror["source_table"], mirror["read_options"]).count()
+                return True
+            except Exception:
+                return False
+
+        with ThreadPoolExecutor(max_workers=SOURCE_CHECKS_AT_ONCE) as pool:
+            keys = [(m["table_id"], m["source_table"], m["lake_db"], m["lake_table"]) for m in to_check]
+            answered = dict(zip(keys, pool.map(answers, to_check)))
+        outcomes, accepted = [], []
+        for r, status in decided:
+            if status is None:
                 mirror = r["row"].asDict()
-                try:
-                    self._source_df(mirror).count()
-                    status = "registered"
+                ok = answered[(mirror["table_id"], mirror["source_table"], mirror["lake_db"], mirror["lake_table"])]
+                status = "registered" if ok else "unreachable"
+                if ok:
                     accepted.append(mirror)
-                except Exception:
-                    status = "unreachable"
             outcomes.append((r["source_table"], r["lake_db"], r["lake_table"], r["n_payloads"],
                              bool(r["conn_found"]), bool(r["schedule_ok"]), bool(r["lake_name_shared"]), status))
         if accepted:
@@ -257,6 +275,13 @@ class Lake:
             raise MirrorError(f"connection {conn_id!r} is not registered")
         return rows[0].asDict()
 
+    def _sources(self) -> dict:
+        """The source of every registered connection id (the registry is a short list)."""
+        out = {}
+        for row in self.connections.dropDuplicates(["conn_id"]).collect():
+            out[row["conn_id"]] = self.source_for(row.asDict())
+        return out
+
     def _source_df(self, mirror: dict) -> DataFrame:
         source = self.source_for(self._connection(mirror["conn_id"]))
         return source.read(mirror["source_table"], mirror["read_options"])
@@ -418,10 +443,13 @@ class Lake:
         """Count every source of ``mirrors`` (default: the registry); failures are reported."""
         mirrors = self.mirrors if mirrors is None else mirrors
         out = []
+        sources = self._sources()
         for r in mirrors.select("conn_id", "source_table", "read_options").dropDuplicates(
                 ["conn_id", "source_table"]).toLocalIterator():
             try:
-                n = self._source_df(r.asDict()).count()
+                if r["conn_id"] not in sources:
+                    raise MirrorError(f"connection {r['conn_id']!r} is not registered")
+                n = sources[r["conn_id"]].read(r["source_table"], r["read_options"]).count()
                 out.append((r["source_table"], True, n, None))
             except Exception as exc:
                 out.append((r["source_table"], False, None,
