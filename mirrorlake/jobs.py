@@ -305,3 +305,40 @@ def workload_replay(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return replay(t.statements, t.mirrors, t.refresh_log)
+
+
+# Streaming jobs: the log tables of ``folder`` read as streams; each call processes what is
+# present, resuming from the progress a previous call saved, and returns the current result.
+
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def latest_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from mirrorlake.streaming import jobs as streams
+
+    return streams.latest_refresh_stream(spark, _table_path(folder, "refresh_log"))
+
+
+def staleness_stream(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+    from mirrorlake.streaming import jobs as streams
+
+    return streams.staleness_stream(spark, Tables(spark, folder).mirrors, _table_path(folder, "refresh_log"), now)
+
+
+def run_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from mirrorlake.streaming import jobs as streams
+
+    return streams.run_status_stream(spark, _table_path(folder, "refresh_runs"))
+
+
+def file_arrivals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from mirrorlake.streaming import jobs as streams
+
+    return streams.file_arrivals_stream(spark, _table_path(folder, "file_inventory"))
+
+
+def statement_reads_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from mirrorlake.streaming import jobs as streams
+
+    return streams.statement_reads_stream(spark, Tables(spark, folder).mirrors, _table_path(folder, "statements"))

@@ -67,9 +67,24 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
-def read_current(spark: SparkSession, folder: str, schema=None) -> DataFrame | None:
-    """The highest committed version of ``folder``, or None when there is none."""
-    version = current_version(spark, folder)
+def write_version_at(df: DataFrame, folder: str, version: int) -> bool:
+    """Write ``df`` as version ``version`` unless that version is already committed.
+
+    Used by streaming upserts, whose version is the micro-batch id plus one: a batch that is run
+    again after a failure finds its version committed and leaves it as it is.  Returns whether
+    it wrote.  A folder of the same number without ``_SUCCESS`` is a failed attempt of this same
+    write and is replaced.
+    """
+    if version in list_versions(df.sparkSession, folder):
+        return False
+    df.write.mode("overwrite").parquet(version_path(folder, version))
+    return True
+
+
+def read_current(spark: SparkSession, folder: str, schema=None, below: int | None = None) -> DataFrame | None:
+    """The highest committed version of ``folder`` (below ``below`` if given), or None."""
+    versions = [v for v in list_versions(spark, folder) if below is None or v < below]
+    version = versions[-1] if versions else None
     if version is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
