@@ -439,6 +439,33 @@ class Lake:
             self._point(r["lake_db"], r["lake_table"], r["path"])
         return plan
 
+    def schema_drift(self) -> DataFrame:
+        """Columns that differ between each served snapshot and its source, before a refresh.
+
+        One row per (table_id, column_name) that was added at the source, removed from it, or
+        whose type changed: (table_id, column_name, lake_type, source_type, change).  Only
+        schemas are read: the JDBC source answers with its result metadata, the snapshot with
+        its Parquet footers.  Mirrors without a snapshot or whose source fails are skipped.
+        """
+        served = freshness.served_snapshots(self.refresh_log).select("table_id", "path")
+        names = self.mirrors.dropDuplicates(["table_id"]).join(served, "table_id")
+        sources = self._sources()
+        out = []
+        for r in names.toLocalIterator():
+            try:
+                source = sources[r["conn_id"]].read(r["source_table"], r["read_options"]).schema
+            except Exception:
+                continue
+            lake_types = {f.name: f.dataType.simpleString() for f in self.spark.read.parquet(r["path"]).schema}
+            source_types = {f.name: f.dataType.simpleString() for f in source}
+            for col in list(lake_types) + [c for c in source_types if c not in lake_types]:
+                lt, st = lake_types.get(col), source_types.get(col)
+                change = "added" if lt is None else "removed" if st is None else "retyped" if lt != st else None
+                if change:
+                    out.append((r["table_id"], col, lt, st, change))
+        return self.spark.createDataFrame(
+            out, "table_id string, column_name string, lake_type string, source_type string, change string")
+
     def check_sources(self, mirrors: DataFrame | None = None) -> DataFrame:
         """Count every source of ``mirrors`` (default: the registry); failures are reported."""
         mirrors = self.mirrors if mirrors is None else mirrors
