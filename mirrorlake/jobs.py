@@ -342,3 +342,11 @@ def statement_reads_stream(spark: SparkSession, folder: str) -> DataFrame:
     from mirrorlake.streaming import jobs as streams
 
     return streams.statement_reads_stream(spark, Tables(spark, folder).mirrors, _table_path(folder, "statements"))
+
+
+def refresh_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of a model of refresh run durations (see ``operators.duration_model``)."""
+    from mirrorlake.operators.duration_model import duration_model
+
+    t = Tables(spark, folder)
+    return duration_model(t.refresh_runs, t.refresh_log, t.mirrors)
