@@ -266,3 +266,15 @@ def daily_refresh_counts(refresh_log: DataFrame, mirrors: DataFrame) -> DataFram
         .groupBy("day", "lake_db")
         .agg(F.count(F.lit(1)).alias("n_refreshes"), F.sum("n_rows").alias("rows_copied"))
     )
+
+
+# Versions missing from each id's history, in plain SQL over a table named refresh_log (DuckDB
+# dialect); tests compare refresh_log_gaps with it.
+REFRESH_LOG_GAPS_SQL = """
+WITH tops AS (SELECT table_id, max(version) AS top FROM refresh_log GROUP BY table_id),
+wanted AS (SELECT table_id, unnest(range(0, top + 1)) AS missing_version FROM tops WHERE top >= 0),
+present AS (SELECT DISTINCT table_id, version FROM refresh_log)
+SELECT w.table_id, CAST(w.missing_version AS BIGINT) AS missing_version
+FROM wanted w LEFT JOIN present p ON p.table_id = w.table_id AND p.version = w.missing_version
+WHERE p.version IS NULL
+"""

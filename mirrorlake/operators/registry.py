@@ -167,3 +167,17 @@ def orphan_ids(mirrors: DataFrame, connections: DataFrame) -> DataFrame:
     """Ids of mirrors rows whose conn_id names no connection."""
     return (mirrors.join(connections.select("conn_id").distinct(), "conn_id", "left_anti")
             .select("table_id").distinct())
+
+
+# Mirrors falling due per minute of the day, in plain SQL over a table named mirrors (DuckDB
+# dialect); tests compare cutoff_load with it.
+CUTOFF_LOAD_SQL = r"""
+WITH s AS (SELECT DISTINCT table_id, etl_hour, etl_minutes FROM mirrors),
+t AS (SELECT regexp_replace(etl_hour, '^\s+|\s+$', '', 'g') AS h,
+             regexp_replace(etl_minutes, '^\s+|\s+$', '', 'g') AS m FROM s)
+SELECT CAST(((60 * CAST(h AS BIGINT) + CAST(m AS BIGINT)) % 1440 + 1440) % 1440 AS INTEGER) AS minute_of_day,
+       count(*) AS n_mirrors
+FROM t
+WHERE regexp_full_match(h, '[+-]?[0-9]+') AND regexp_full_match(m, '[+-]?[0-9]+')
+GROUP BY 1
+"""

@@ -124,3 +124,17 @@ def approx_run_duration_quantiles(refresh_runs: DataFrame, mirrors: DataFrame, a
         .agg(F.count(F.lit(1)).alias("n_runs"), q.alias("q"))
         .select("conn_id", "n_runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# The last poll of every run, stated in plain SQL over a table named refresh_runs (DuckDB dialect);
+# tests compare run_outcomes with it.
+RUN_OUTCOMES_SQL = """
+WITH polls AS (SELECT DISTINCT * FROM refresh_runs),
+counts AS (SELECT run_id, count(DISTINCT polled_at) AS n_polls FROM polls GROUP BY run_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY polled_at DESC) AS rn FROM polls)
+SELECT r.run_id, r.table_id, r.stmt_id, r.submitted_at, r.life_cycle_state, r.result_state,
+       r.started_at, r.ended_at, r.state_message, c.n_polls,
+       CAST(floor((epoch_us(r.ended_at) - epoch_us(r.started_at)) / 1000000.0) AS BIGINT) AS duration_seconds
+FROM ranked r JOIN counts c USING (run_id)
+WHERE r.rn = 1
+"""
