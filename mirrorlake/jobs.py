@@ -350,3 +350,8 @@ def refresh_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return duration_model(t.refresh_runs, t.refresh_log, t.mirrors)
+
+
+def file_list(spark: SparkSession, folder: str, directory: str = "") -> DataFrame:
+    """The entries of ``directory`` (default: each storage's root) in every listed storage."""
+    return storage.directory_listing(Tables(spark, folder).file_inventory, directory)

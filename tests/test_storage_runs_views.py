@@ -85,3 +85,12 @@ def test_view_closure_and_cycles_match_brute_force(spark):
     assert got == want
     cyclic = sorted(k for k in edges if k in reach(k))
     assert rows_of(views.view_cycles(view_deps), "view_db", "view_name") == cyclic
+
+
+def test_directory_listing_shows_files_and_folders_once(spark):
+    inv = table(spark, "file_inventory", [
+        _file("top.csv", 3), _file("a", is_dir=True), _file("a/x.parquet", 10), _file("b/c/y.parquet", 7),
+        _file("top.csv", 9, dt(2024, 1, 5)), _file("_SUCCESS", 0)])
+    got = rows_of(storage.directory_listing(inv), "name", "is_dir", "size_bytes")
+    assert got == [("_SUCCESS", False, 0), ("a", True, None), ("b", True, None), ("top.csv", False, 9)]
+    assert rows_of(storage.directory_listing(inv, "b"), "name", "is_dir") == [("c", True)]
