@@ -1,7 +1,7 @@
 """mirrorlake: read-through mirroring of JDBC tables into a Parquet lake, on Apache Spark.
 
 Register JDBC connections and the source tables to mirror, each with a daily UTC cutoff, then
-run ordinary Spark SQL through :class:`mirrorlake.plans.engine.Engine`: the mirrors a statement
+run ordinary Spark SQL through :meth:`mirrorlake.plans.engine.Lake.sql`: the mirrors a statement
 reads that predate their last cutoff are refreshed as new Parquet snapshots before it runs.
 
 The registries, the refresh log, the query log, run polls and storage listings are all plain

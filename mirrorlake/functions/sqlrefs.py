@@ -1,11 +1,10 @@
 """Names of the tables and views a Spark SQL statement reads, found by a small tokenizer.
 
-The engine asks Spark's own parser for the names in the one statement it is about to run
-(:func:`mirrorlake.plans.engine.statement_relations`).  Over a whole query log that parser is out
-of reach of executor tasks, so :func:`read_names_udf` runs this tokenizer inside Arrow batches.
-It recognises relation positions (after ``FROM``, ``JOIN`` and commas of a ``FROM`` list, in
-CTE bodies, subqueries and every set-operation branch) and skips comments, string literals,
-table functions, references to CTEs in scope and ``INSERT`` targets.
+The same rules serve one statement (the engine, before it runs the statement) and a whole query
+log (:func:`read_names_udf`, run inside Arrow batches by executor tasks).  The tokenizer
+recognises relation positions (after ``FROM``, ``JOIN`` and commas of a ``FROM`` list, in CTE
+bodies, subqueries and every set-operation branch) and skips comments, string literals, table
+functions, references to CTEs in scope and ``INSERT`` targets.
 """
 
 import re
