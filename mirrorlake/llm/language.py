@@ -89,7 +89,10 @@ def learn_pair(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(known: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str, str, np.ndarray, float]]:
-    """(class, other class, weights, bias) of every pair, from columns ``doc_id``, ``text`` and ``lang``."""
+    """(class, other class, weights, bias) of every pair, from columns ``doc_id``, ``text`` and ``lang``.
+
+    The only language of a family is paired with itself, so that the model names it.
+    """
     known = known.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     families: dict[str, list[str]] = {}
@@ -97,8 +100,9 @@ def train(known: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str,
         families.setdefault("family:" + FAMILY_OF.get(lang, lang), []).append(lang)
     pairs = [(a, b, [*families[a], *families[b]]) for a, b in combinations(sorted(families), 2)]
     pairs += [(a, b, [a, b]) for langs in families.values() for a, b in combinations(langs, 2)]
+    alone = [(langs[0], langs[0], np.zeros(1 << BITS), 0.0) for langs in families.values() if len(langs) == 1]
     if not pairs:
-        return [(lang, lang, np.zeros(1 << BITS), 0.0) for lang in counts]
+        return alone
     family = {lang: name for name, langs in families.items() for lang in langs}
     spark = known.sparkSession
     plan = spark.createDataFrame([(a, b, lang, lang if lang in (a, b) else family[lang])
@@ -108,7 +112,7 @@ def train(known: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str,
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     found = (map_arrow(sample, ["lang", "text"], vectors, "lang string, vector binary").join(F.broadcast(plan), "lang")
              .groupBy("first", "second").applyInPandas(learn_pair, "first string, second string, weights array<double>, bias double"))
-    return [(r["first"], r["second"], np.array(r["weights"]), r["bias"]) for r in found.collect()]
+    return alone + [(r["first"], r["second"], np.array(r["weights"]), r["bias"]) for r in found.collect()]
 
 
 def _choose(classes: list[str], margins: dict[tuple[str, str], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,42 +129,54 @@ def _choose(classes: list[str], margins: dict[tuple[str, str], np.ndarray], size
     return best, sure[best, np.arange(size)]
 
 
+def classify(texts: pa.Array, pairs: list[tuple[str, str, np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Language of each text and the confidence from 0 to 1 in its family and language."""
+    size = len(texts)
+    owner, at, has_letters = trigrams(texts)
+    cells, counts = np.unique(owner << BITS | at, return_counts=True)
+    owner, at = cells >> BITS, cells & ((1 << BITS) - 1)
+    length = np.sqrt(np.maximum(np.bincount(owner, counts.astype(float) ** 2, size), 1))
+    margins = {(a, b): np.bincount(owner, w[at] * counts, size) / length + bias for a, b, w, bias in pairs}
+    names = {name for a, b, _, _ in pairs for name in (a, b)}
+    families = {name: [] for name in sorted(names) if name.startswith("family:")}
+    for lang in sorted(names - set(families)):
+        families.setdefault("family:" + FAMILY_OF.get(lang, lang), []).append(lang)
+    lang, score = np.full(size, UNDETERMINED, dtype=object), np.zeros(size)
+    if families:
+        family, score = _choose(list(families), margins, size)
+        for k, (name, members) in enumerate(families.items()):
+            best, sure = _choose(members, margins, size)
+            lang = np.where(family == k, np.array(members, dtype=object)[best], lang)
+            score = np.where(family == k, score * sure, score)
+    return np.where(has_letters, lang, UNDETERMINED), np.where(has_letters, score, 0.0)
+
+
 def predict(docs: DataFrame, model: list[tuple[str, str, np.ndarray, float]]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the confidence from 0 to 1 of family and language."""
+    """``doc_id``, ``lang_pred`` and ``score`` of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        pairs = shared.value
-        names = {name for a, b, _, _ in pairs for name in (a, b)}
-        langs = sorted(x for x in names if not x.startswith("family:"))
-        present = {x: [y for y in langs if "family:" + FAMILY_OF.get(y, y) == x] for x in sorted(names - set(langs))}
-        for name in present:  # the only language of its family is in no pair of languages
-            present[name] = present[name] or [name.removeprefix("family:")]
-        present = present or {"": langs}
         for piece in pieces(batches):
-            size = piece.num_rows
-            owner, at, has_letters = trigrams(piece.column("text"))
-            squares = np.ones(size)
-            cells, counts = np.unique(owner << BITS | at, return_counts=True)
-            owner, at = cells >> BITS, cells & ((1 << BITS) - 1)
-            squares = np.sqrt(np.maximum(np.bincount(owner, counts.astype(float) ** 2, size), 1))
-            margins = {(a, b): np.bincount(owner, w[at] * counts, size) / squares + bias for a, b, w, bias in pairs}
-            family, score = _choose(list(present), margins, size)
-            lang = np.full(size, UNDETERMINED, dtype=object)
-            for k, members in enumerate(present.values()):
-                if members and (own := family == k).any():
-                    best, sure = _choose(members, margins, size)
-                    lang[own] = np.array(members, dtype=object)[best[own]]
-                    score[own] *= sure[own]
-            lang[~has_letters] = UNDETERMINED
-            score[lang == UNDETERMINED] = 0.0
+            lang, score = classify(piece.column("text"), shared.value)
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "lang_pred": pa.array(lang, pa.string()), "score": score})
 
     return map_arrow(docs, ["doc_id", "text"], run, "doc_id long, lang_pred string, score double")
 
 
+def with_known_language(docs: DataFrame, model: list[tuple[str, str, np.ndarray, float]]) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a language."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(lambda batches: (piece.filter(pa.array(classify(piece.column("text"), shared.value)[0] != UNDETERMINED))
+                                            for piece in pieces(batches)), docs.schema)
+
+
+def learn_from_table(docs: DataFrame) -> list[tuple[str, str, np.ndarray, float]]:
+    """Model learned from the ``lang`` of documents that are not set aside for tests."""
+    return train(docs.where(fold(F.col("doc_id"), 4) != 2))
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language: doc_id, held_out, lang_pred and score."""
     docs = read_table(spark, folder, "documents")
-    found = predict(docs, train(docs.where(fold(F.col("doc_id"), 4) != 2)))
+    found = predict(docs, learn_from_table(docs))
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")

@@ -22,11 +22,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import pyarrow.compute as pc
-
 from mirrorlake.llm.components import components
 from mirrorlake.llm.text import map_arrow, mix, pieces, shingles, words_of
 from mirrorlake.plans.lineage import cut
@@ -165,7 +164,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable by links) and ``kept``."""
     docs = docs.select("doc_id", "text")
     signed = cut(signatures(docs))
-    members = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
+    members = signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("member"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     members = cut(members)
     joined = components(links(docs, members, threshold))
@@ -176,6 +175,16 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def one_of_each(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, all columns, with one document of each component: that of the smallest id.
+
+    Repeated rows of one id are reduced to one; rows without an id cannot be named and stay.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    others = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return others.join(near_duplicates(docs, threshold).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(read_table(spark, folder, "documents"))

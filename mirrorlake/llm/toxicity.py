@@ -25,6 +25,8 @@ from mirrorlake.llm.text import GOLDEN, fold, map_arrow, mix, pieces, words_of
 from mirrorlake.tables import read_table
 
 BITS = 20
+#: Score from which a text counts as toxic.
+THRESHOLD = 0.3
 NOT_LETTERS = r"[^\pL]+"
 #: Labelled rows used for training, about; more rows are thinned by a hash of their id.
 MAX_LABELLED = 60_000
@@ -101,23 +103,39 @@ def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Weights:
     return Weights(at[:-1], value[:-1], float(value[-1]))
 
 
-def score(docs: DataFrame, weights: Weights) -> DataFrame:
-    """``doc_id`` and ``score``, the probability from 0 to 1 that the text is toxic."""
+def probabilities(texts: pa.Array, dense: np.ndarray, intercept: float) -> np.ndarray:
+    """The model's probability from 0 to 1 that each text is toxic; ``dense`` holds all coordinates."""
+    owner, at = features(texts)
+    used = dense[at] != 0
+    owner, at = _distinct(owner[used], at[used])
+    return 1 / (1 + np.exp(-np.clip(np.bincount(owner, dense[at], len(texts)) + intercept, -700, 700)))
+
+
+def _scored(docs: DataFrame, weights: Weights):
+    """A function from batches to pairs of a batch and its scores."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
-        model = shared.value
         dense = np.zeros(1 << BITS)
-        dense[model.at] = model.value
-        for batch in pieces(batches):
-            owner, at = features(batch.column("text"))
-            used = dense[at] != 0
-            owner, at = _distinct(owner[used], at[used])
-            total = np.bincount(owner, dense[at], batch.num_rows) + model.intercept
-            yield pa.record_batch({"doc_id": batch.column("doc_id"),
-                                   "score": 1 / (1 + np.exp(-np.clip(total, -700, 700)))})
+        dense[shared.value.at] = shared.value.value
+        for piece in pieces(batches):
+            yield piece, probabilities(piece.column("text"), dense, shared.value.intercept)
+
+    return run
+
+
+def score(docs: DataFrame, weights: Weights) -> DataFrame:
+    """``doc_id`` and ``score`` of every row."""
+    scored = _scored(docs, weights)
+    return map_arrow(docs, ["doc_id", "text"], lambda batches: (
+        pa.record_batch({"doc_id": piece.column("doc_id"), "score": scores}) for piece, scores in scored(batches)),
+        "doc_id long, score double")
+
 
-    return map_arrow(docs, ["doc_id", "text"], run, "doc_id long, score double")
+def without_toxic(docs: DataFrame, weights: Weights, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, all columns, that score below ``threshold``."""
+    scored = _scored(docs, weights)
+    return docs.mapInArrow(lambda batches: (piece.filter(pa.array(scores < threshold)) for piece, scores in scored(batches)), docs.schema)
 
 
 def learn_from_tables(docs: DataFrame, labels: DataFrame) -> Weights:
@@ -126,7 +144,7 @@ def learn_from_tables(docs: DataFrame, labels: DataFrame) -> Weights:
     return train(docs.select("doc_id", "text").join(marked, "doc_id"))
 
 
-def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
     """Every document's toxicity: doc_id, held_out, score, and predicted = 1 from ``threshold`` on."""
     docs = read_table(spark, folder, "documents")
     scored = score(docs, learn_from_tables(docs, read_table(spark, folder, "labels")))
