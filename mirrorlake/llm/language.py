@@ -35,6 +35,8 @@ FAMILIES = {
 }
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 BITS = 11
+#: Bytes of text taken at once; each letter needs some fifty bytes of working memory.
+PIECE = 3 << 20
 #: Training texts of each language, about.
 PER_LANGUAGE = 1_000
 UNDETERMINED = "und"
@@ -60,7 +62,7 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def vectors(batches):
     """Trigram frequencies of each text, as float32 bytes, scaled to length one."""
-    for piece in pieces(batches, limit=4 << 20):
+    for piece in pieces(batches, limit=PIECE):
         owner, at, _ = trigrams(piece.column("text"))
         counts = np.bincount(owner << BITS | at, minlength=piece.num_rows << BITS).reshape(-1, 1 << BITS)
         scaled = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
@@ -156,7 +158,7 @@ def predict(docs: DataFrame, model: list[tuple[str, str, np.ndarray, float]]) ->
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             lang, score = classify(piece.column("text"), shared.value)
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "lang_pred": pa.array(lang, pa.string()), "score": score})
 
@@ -167,7 +169,7 @@ def with_known_language(docs: DataFrame, model: list[tuple[str, str, np.ndarray,
     """The rows of ``docs``, all columns, whose text has a language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(lambda batches: (piece.filter(pa.array(classify(piece.column("text"), shared.value)[0] != UNDETERMINED))
-                                            for piece in pieces(batches)), docs.schema)
+                                            for piece in pieces(batches, limit=PIECE)), docs.schema)
 
 
 def learn_from_table(docs: DataFrame) -> list[tuple[str, str, np.ndarray, float]]:
