@@ -30,8 +30,8 @@ from mirrorlake.tables import read_table
 #: The public split pattern of the 50k byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN).findall
-KEPT_PIECES = 1_000_000
-PIECES_AT_ONCE = 50_000
+KEPT_PIECES = 500_000
+PIECES_AT_ONCE = 30_000
 #: Bytes from which a piece is merged by ``ENCODE_LONG``.
 LONG_PIECE = 100
 
@@ -93,7 +93,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)])
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges, revised = [], set()
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -185,7 +185,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def run(batches):
         encoder = _encoder(ranks_file, shared)
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=12 << 20):
             ids, decoded = encoder.encode(pc.fill_null(piece.column("text"), ""))
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "ids": ids, "decoded": decoded})
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mirrorlake.llm.text import GOLDEN, map_arrow, mix
+from mirrorlake.llm.text import GOLDEN, map_arrow, mix, pieces
 from mirrorlake.tables import read_table
 
 SHINGLE = 12
@@ -134,7 +134,7 @@ def edited_by_next(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         held = None  # the row that still waits for its successor, with its fingerprint
-        for batch in batches:
+        for batch in pieces(batches):
             out = []
             for doc_id, text, tail in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "tail"))):
                 text = text or ""

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 24 << 20
+PIECE_BYTES = 8 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
