@@ -42,8 +42,8 @@ WITH RECURSIVE parts(piece, pos, tok, nxt, nxt_pos, live) AS (
   SELECT piece, pos, tok, nxt, nxt_pos, true FROM seed
   UNION ALL
   (WITH best AS MATERIALIZED (
-     SELECT piece, min((merged::BIGINT << 32) | pos) AS best, arg_min(nxt_pos, (merged::BIGINT << 32) | pos) AS gone
-     FROM parts LEFT JOIN merges ON pair = (tok << 20) | nxt WHERE live GROUP BY piece),
+     SELECT piece, min(merged << 32 | pos) AS best, arg_min(nxt_pos, merged << 32 | pos) AS gone
+     FROM parts LEFT JOIN merges ON pair = tok << 20 | nxt WHERE live GROUP BY piece),
    change AS (
      SELECT b.piece, best >> 32 AS merged, best & 4294967295 AS hit, gone, p.nxt AS after, p.nxt_pos AS after_pos
      FROM best b LEFT JOIN (SELECT piece, pos, nxt, nxt_pos FROM parts WHERE live) p ON b.piece = p.piece AND b.gone = p.pos)
@@ -162,7 +162,11 @@ def spaced_units(texts: pa.Array) -> Words:
     No match of ``PATTERN`` reaches over such a cut, so the distinct units can be split alone.
     """
     mark = next(c for c in map(chr, range(0xFDD0, 0xFDF0)) if not pc.any(pc.match_substring(texts, c)).as_py())
-    marked = pc.replace_substring_regex(texts, pattern=r"([^\s\pZ\x{85}\x{0B}])([ \n])", replacement=rf"\1{mark}\2")
+    rough = pc.match_substring_regex(texts, pattern=r"[\s\pZ\x{85}\x{0B}][ \n]")
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", mark + " "), "\n", mark + "\n")
+    if pc.any(rough).as_py():  # runs of white space stay whole
+        marked = pc.replace_with_mask(marked, rough, pc.replace_substring_regex(
+            texts.filter(rough), pattern=r"([^\s\pZ\x{85}\x{0B}])([ \n])", replacement=rf"\1{mark}\2"))
     return flat_words(pc.split_pattern(marked, pattern=mark))
 
 
