@@ -29,8 +29,8 @@ BITS = 20
 THRESHOLD = 0.3
 NOT_LETTERS = r"[^\pL]+"
 #: Labelled rows used for training, about; more rows are thinned by a hash of their id.
-MAX_LABELLED = 60_000
-SHARD_ROWS = 12_000
+MAX_LABELLED = 24_000
+SHARD_ROWS = 6_000
 EPOCHS, ALPHA, BETA, L1, L2 = 4, 1.0, 1.0, 6.0, 0.0
 
 
@@ -86,19 +86,21 @@ def learn_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"at": kept.astype("int32"), "value": w[kept]})
 
 
-def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Weights:
-    """Weights learned from columns ``doc_id``, ``text`` and ``label`` (0 or 1)."""
-    labelled = labelled.select("doc_id", "text", "label").where("label IS NOT NULL")
-    rows = labelled.count()
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Weights:
+    """Weights learned from the ``text`` of ``docs`` by the ``label`` (0 or 1) that ``labels`` gives its ``doc_id``."""
+    labels = labels.select("doc_id", "label").where("label IS NOT NULL")
+    rows = labels.count()
     if not rows:
         return Weights(np.zeros(0, "int64"), np.zeros(0), -np.inf)
     turn = F.xxhash64("doc_id")
     share = min(1.0, max_labelled / rows)
     shards = max(1, round(rows * share / SHARD_ROWS))
-    sample = labelled.where(F.pmod(turn, F.lit(1 << 20)) < share * (1 << 20))
+    sample = docs.select("doc_id", "text").join(labels.where(F.pmod(turn, F.lit(1 << 20)) < share * (1 << 20)), "doc_id")
     learned = (sample.select("text", "label", turn.alias("turn"), F.pmod(F.hash("doc_id"), F.lit(shards)).alias("shard"))
                .groupBy("shard").applyInPandas(learn_shard, "at int, value double")
                .groupBy("at").agg((F.sum("value") / shards).alias("value")).toPandas().sort_values("at"))
+    if learned.empty:  # no labelled row has a document
+        return Weights(np.zeros(0, "int64"), np.zeros(0), -np.inf)
     at, value = learned["at"].to_numpy(), learned["value"].to_numpy()
     return Weights(at[:-1], value[:-1], float(value[-1]))
 
@@ -108,7 +110,8 @@ def probabilities(texts: pa.Array, dense: np.ndarray, intercept: float) -> np.nd
     owner, at = features(texts)
     used = dense[at] != 0
     owner, at = _distinct(owner[used], at[used])
-    return 1 / (1 + np.exp(-np.clip(np.bincount(owner, dense[at], len(texts)) + intercept, -700, 700)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-np.bincount(owner, dense[at], len(texts)) - intercept))
 
 
 def _scored(docs: DataFrame, weights: Weights):
@@ -141,7 +144,7 @@ def without_toxic(docs: DataFrame, weights: Weights, threshold: float = THRESHOL
 def learn_from_tables(docs: DataFrame, labels: DataFrame) -> Weights:
     """Weights from the labelled documents that are not set aside for tests."""
     marked = labels.where(fold(F.col("doc_id"), 4) != 2).select("doc_id", F.col("toxic").alias("label"))
-    return train(docs.select("doc_id", "text").join(marked, "doc_id"))
+    return train(docs, marked)
 
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
