@@ -30,8 +30,8 @@ from mirrorlake.tables import read_table
 #: The public split pattern of the 50k byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN).findall
-KEPT_PIECES = 500_000
-PIECES_AT_ONCE = 30_000
+KEPT_PIECES = 400_000
+PIECES_AT_ONCE = 20_000
 #: Bytes from which a piece is merged by ``ENCODE_LONG``.
 LONG_PIECE = 100
 
@@ -84,7 +84,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes and decodes pieces in a DuckDB database of its own, and keeps what it has seen.
+    """Encodes and decodes pieces in a DuckDB database, open while in use, and keeps what it has seen.
 
     Token ids of all known pieces stand in ``ids``, those of piece ``k`` from ``id_starts[k]`` on;
     ``raw`` and ``raw_starts`` hold the decoded bytes likewise.
@@ -93,7 +93,6 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)])
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges, revised = [], set()
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -102,10 +101,20 @@ class Encoder:
                     merges.append((left << 20 | right, rank))
                 revised.update(part for part in (left, right) if part is not None and part > rank)
         pairs, merged = np.array(merges or [(0, 0)][:0], dtype="int64").reshape(-1, 2).T
-        self._table("merges", pair=pairs, merged=merged, alone=np.isin(merged, list(revised)))
-        self._table("vocabulary", tok=list(ranks.values()), hex=[token.hex() for token in ranks])
+        self.fixed = {"merges": {"pair": pairs, "merged": merged, "alone": np.isin(merged, list(revised))},
+                      "vocabulary": {"tok": np.array(list(ranks.values())), "hex": [token.hex() for token in ranks]}}
         self.forget()
 
+    def __enter__(self) -> Encoder:
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        for name, columns in self.fixed.items():
+            self._table(name, **columns)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.db.close()
+        pa.default_memory_pool().release_unused()
+
     def _table(self, name: str, **columns) -> None:
         self.db.register("incoming", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
@@ -188,10 +197,10 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     def run(batches):
-        encoder = _encoder(ranks_file, shared)
-        for piece in pieces(batches, limit=12 << 20):
-            ids, decoded = encoder.encode(pc.fill_null(piece.column("text"), ""))
-            yield pa.record_batch({"doc_id": piece.column("doc_id"), "ids": ids, "decoded": decoded})
+        with _encoder(ranks_file, shared) as encoder:
+            for piece in pieces(batches):
+                ids, decoded = encoder.encode(pc.fill_null(piece.column("text"), ""))
+                yield pa.record_batch({"doc_id": piece.column("doc_id"), "ids": ids, "decoded": decoded})
 
     return map_arrow(docs, ["doc_id", "text"], run, "doc_id long, ids array<int>, decoded binary")
 

@@ -25,6 +25,8 @@ from mirrorlake.llm.text import GOLDEN, fold, map_arrow, mix, pieces, words_of
 from mirrorlake.tables import read_table
 
 BITS = 20
+#: Bytes of text whose features are held at once.
+PIECE = 1 << 20
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
 NOT_LETTERS = r"[^\pL]+"
@@ -65,7 +67,7 @@ def learn_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """FTRL-proximal over one shard's ``text`` and ``label``, in the order of ``turn``."""
     rows = rows.sort_values("turn")
     examples = []
-    for batch in pieces(iter(pa.Table.from_pandas(rows[["text"]], preserve_index=False).to_batches())):
+    for batch in pieces(iter(pa.Table.from_pandas(rows[["text"]], preserve_index=False).to_batches()), limit=PIECE):
         owner, at = _distinct(*features(batch.column("text")))
         examples += np.split(at.astype("int32"), np.searchsorted(owner, np.arange(1, batch.num_rows)))
     size = 1 << BITS
@@ -121,7 +123,7 @@ def _scored(docs: DataFrame, weights: Weights):
     def run(batches):
         dense = np.zeros(1 << BITS)
         dense[shared.value.at] = shared.value.value
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             yield piece, probabilities(piece.column("text"), dense, shared.value.intercept)
 
     return run
