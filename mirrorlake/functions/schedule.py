@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_NOW = "2024-04-01 00:00:00"
-
-# Cutoff offsets beyond this many minutes from midnight would leave the timestamp range.
-_MAX_OFFSET_MINUTES = 1_000_000_000
+# Timestamps count microseconds in 64 bits, so they end about this many days from today.
+DAYS_OF_TIME = 105_000_000
 
 
 def now_literal(now) -> Column:
@@ -30,19 +29,28 @@ def typed_int(c: Column) -> Column:
     return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
-def previous_cutoff(now: Column, etl_hour: Column, etl_minutes: Column) -> Column:
-    """Latest daily cutoff strictly before ``now``.
+def cutoff_offset(etl_hour: Column, etl_minutes: Column) -> Column:
+    """Minutes from midnight to the cutoff, unchecked; NULL when a field is not an integer."""
+    h, m = typed_int(etl_hour), typed_int(etl_minutes)
+    return F.when((F.abs(h) < 10 ** 15) & (F.abs(m) < 10 ** 17), h * 60 + m)
+
+
+def cutoff_before(now: Column, offset: Column) -> Column:
+    """Latest daily cutoff strictly before ``now``, ``offset`` minutes after midnight.
 
-    ``t`` is midnight of now's date plus the hours and minutes, unchecked, so 90 minutes rolls
-    over and hour 30 lands tomorrow; the cutoff is ``t`` minus a day when ``t >= now``.  At
-    ``now`` exactly equal to today's cutoff, yesterday's applies.  NULL when a field is invalid.
+    ``t`` is midnight of now's date plus the offset, so 90 minutes roll over and hour 30 lands
+    tomorrow; the cutoff is ``t`` minus a day when ``t >= now``.  At ``now`` exactly equal to
+    today's cutoff, yesterday's applies.  NULL when the offset is NULL or the time lies outside
+    the range of timestamps.
     """
-    h, m = typed_int(etl_hour), typed_int(etl_minutes)
-    offset = F.try_add(F.try_multiply(h, F.lit(60)), m)
-    ok = offset.isNotNull() & (F.abs(offset) <= F.lit(_MAX_OFFSET_MINUTES))
-    midnight = now.cast("date").cast("timestamp_ntz")
-    t = F.timestamp_add("MINUTE", F.when(ok, offset), midnight)
-    return F.when(ok, F.when(t >= now, F.timestamp_add("DAY", F.lit(-1), t)).otherwise(t))
+    days = F.floor(F.when(F.abs(offset) < 1440 * DAYS_OF_TIME, offset) / 1440).cast("int")
+    t = F.timestamp_add("MINUTE", F.pmod(offset, F.lit(1440)), F.timestamp_add("DAY", days, now.cast("date").cast("timestamp_ntz")))
+    return F.timestamp_add("DAY", -(t >= now).cast("int"), t)
+
+
+def previous_cutoff(now: Column, etl_hour: Column, etl_minutes: Column) -> Column:
+    """Latest daily cutoff strictly before ``now``, of the hour and minutes as typed."""
+    return cutoff_before(now, cutoff_offset(etl_hour, etl_minutes))
 
 
 def minute_of_day(etl_hour: Column, etl_minutes: Column) -> Column:

@@ -177,8 +177,13 @@ def registry_list(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).mirrors.select(*registry.MIRROR_COLUMNS)
 
 
-def registry_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return registry.registry_lookup(Tables(spark, folder).mirrors)
+def registry_lookup(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
+    """One row per looked-up id (default: all); a single id that is missing raises."""
+    wanted = None if ids is None else spark.createDataFrame([(i,) for i in ids], "table_id string")
+    found = registry.registry_lookup(Tables(spark, folder).mirrors, wanted)
+    if ids is not None and len(ids) == 1 and found.isEmpty():
+        raise KeyError(f"no mirror is registered under id {ids[0]!r}")
+    return found
 
 
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:

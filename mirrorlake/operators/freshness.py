@@ -199,12 +199,13 @@ def log_checkpoint(refresh_log: DataFrame) -> DataFrame:
 def advance_checkpoint(state: DataFrame, refresh_log: DataFrame) -> DataFrame:
     """Fold the log rows appended after a checkpoint into it, reading only those rows.
 
-    Rows are selected by ``logged_at`` later than the checkpoint's overall high-water mark; the
+    Rows are selected by ``logged_at`` from the checkpoint's overall high-water mark on (rows of that
+    very time may have been appended since, and folding a row in twice changes nothing); the
     filter reaches the Parquet scan, so older row groups are skipped by their statistics.
     """
     through = state.agg(F.max("through")).first()[0]
     if through is not None:
-        refresh_log = refresh_log.filter(F.col("logged_at") > F.lit(through).cast("timestamp_ntz"))
+        refresh_log = refresh_log.filter(F.col("logged_at") >= F.lit(through).cast("timestamp_ntz"))
     delta = _condense(refresh_log)
     merged = state.select(*CHECKPOINT_COLUMNS[:-1], "versions", "through").unionByName(delta)
     stamped = F.when(F.col("last_stamp").isNotNull(), F.col("stamped_version"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mirrorlake.functions.identifiers import name_parts
-from mirrorlake.functions.schedule import DEFAULT_NOW, now_literal, previous_cutoff
+from mirrorlake.functions.schedule import DEFAULT_NOW, cutoff_before, cutoff_offset, now_literal
 from mirrorlake.functions.sqlrefs import read_names_udf
-from mirrorlake.operators.freshness import REASONS, latest_refresh, reason_expr, staleness
+from mirrorlake.functions.stamps import parse_stamp
+from mirrorlake.operators.freshness import REASONS, latest_refresh, staleness
 from mirrorlake.plans.joins import salted_join
 
 
@@ -59,18 +60,15 @@ def mirror_match(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
 
 def refresh_plan(statements: DataFrame, mirrors: DataFrame, refresh_log: DataFrame) -> DataFrame:
     """Per statement, the mirrors it reads that are stale at its own submission time."""
-    reads = statement_reads(statements, mirrors)
-    submitted = statements.groupBy("stmt_id").agg(F.min("submitted_at").alias("submitted_at"))
-    last = latest_refresh(refresh_log).select("table_id", F.col("stamp").alias("last_stamp"))
-    schedules = mirrors.select("table_id", "etl_hour", "etl_minutes").distinct().join(last, "table_id", "left")
-    now = F.col("submitted_at")
-    cutoff = previous_cutoff(now, F.col("etl_hour"), F.col("etl_minutes"))
-    return (
-        reads.join(submitted, "stmt_id")
-        .join(schedules, "table_id")
-        .filter(reason_expr(cutoff, F.col("last_stamp"), now) != "fresh")
-        .select("stmt_id", "table_id").distinct()
-    )
+    last = latest_refresh(refresh_log).select("table_id", parse_stamp(F.col("stamp")).alias("refreshed_at"))
+    schedules = mirrors.select("table_id", cutoff_offset(F.col("etl_hour"), F.col("etl_minutes")).alias("offset")).distinct()
+    submitted = statements.groupBy("stmt_id").agg(F.min("submitted_at").alias("now"))
+    cutoff = cutoff_before(F.col("now"), F.col("offset"))
+    # The texts of schedules and stamps are read once for each mirror, not for each statement.
+    due = cutoff.isNull() | F.col("refreshed_at").isNull() | ((F.col("now") > cutoff) & (cutoff > F.col("refreshed_at")))
+    reads = statement_reads(statements, mirrors).join(submitted, "stmt_id")
+    return (salted_join(reads, schedules.join(last, "table_id", "left"), ["table_id"])
+            .where(due).select("stmt_id", "table_id").distinct())
 
 
 def workload_refresh_plan(statements: DataFrame, mirrors: DataFrame, refresh_log: DataFrame,
@@ -129,10 +127,10 @@ def mirror_usage(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
     )
 
 
-def approx_mirror_readers(statements: DataFrame, mirrors: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per mirror read at least once."""
+def approx_mirror_readers(statements: DataFrame, mirrors: DataFrame, bits: int = 12) -> DataFrame:
+    """Sketched number of distinct users per mirror read at least once; small counts are exact."""
     return _reads_with_users(statements, mirrors).groupBy("table_id").agg(
-        F.approx_count_distinct("user_name", rsd).alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", bits)).alias("approx_users"))
 
 
 def approx_daily_mirrors_read(statements: DataFrame, mirrors: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -146,12 +144,11 @@ def approx_daily_mirrors_read(statements: DataFrame, mirrors: DataFrame, rsd: fl
 
 
 def hot_mirrors_topk(statements: DataFrame, mirrors: DataFrame, k: int = 20) -> DataFrame:
-    """The k lake names read by the most distinct statements."""
-    names = mirrors.select("table_id", "lake_db", "lake_table").distinct()
-    counts = (
-        statement_reads(statements, mirrors).join(names, "table_id")
-        .groupBy("lake_db", "lake_table").agg(F.count_distinct("stmt_id").alias("n_statements"))
-    )
+    """The k lake names read by the most distinct statements, each counted by the name itself."""
+    per_name = statement_names(statements).groupBy("database", "table").agg(F.count("*").alias("n_statements"))
+    names = mirrors.select(F.col("lake_db").alias("database"), F.col("lake_table").alias("table")).distinct()
+    counts = per_name.join(names, ["database", "table"]).select(
+        F.col("database").alias("lake_db"), F.col("table").alias("lake_table"), "n_statements")
     top = counts.orderBy(F.col("n_statements").desc(), "lake_db", "lake_table").limit(k)
     w = Window.orderBy(F.col("n_statements").desc(), "lake_db", "lake_table")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "lake_db", "lake_table", "n_statements")

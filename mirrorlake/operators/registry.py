@@ -87,7 +87,7 @@ def mirror_connection_join(mirrors: DataFrame, connections: DataFrame) -> DataFr
         connections.select("conn_id", "jdbc_url", "jdbc_options", "password_scope", "password_key",
                            "storage_scope", "storage_key", "staging_uri", "probe_query")
         .filter(F.trim(F.col("conn_id")) != "")
-        .withColumn("jdbc_options", sorted_map(F.col("jdbc_options")).cast("string"))
+        .withColumn("jdbc_options", F.map_entries(sorted_map(F.col("jdbc_options"))))
         .distinct()
         .groupBy("conn_id").agg(F.count(F.lit(1)).alias("n_connections"),
                                 F.min("jdbc_url").alias("jdbc_url"))
@@ -152,7 +152,7 @@ def distinct_mirror_rows(mirrors: DataFrame) -> DataFrame:
     """Distinct registry rows, maps compared by content whatever their key order."""
     keyed = mirrors.withColumn("_opts", sorted_map(F.col("read_options")))
     return (
-        keyed.groupBy(*[c for c in MIRROR_COLUMNS if c != "read_options"], F.col("_opts").cast("string").alias("_k"))
+        keyed.groupBy(*[c for c in MIRROR_COLUMNS if c != "read_options"], F.map_entries("_opts").alias("_k"))
         .agg(F.first("read_options").alias("read_options"))
         .select(*MIRROR_COLUMNS)
     )

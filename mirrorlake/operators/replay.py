@@ -37,10 +37,13 @@ def read_times(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
 
 def workload_replay(statements: DataFrame, mirrors: DataFrame, refresh_log: DataFrame) -> DataFrame:
     """Every refresh replaying the query log in time order would cause: (table_id, refreshed_at)."""
+    # A typed hour of 24 or more can put the latest cutoff after the read: no cutoff counts then.
+    no_cutoff = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
     reads = read_times(statements, mirrors)
     schedules = mirrors.select("table_id", "etl_hour", "etl_minutes").distinct()
     with_cutoff = salted_join(reads, schedules, ["table_id"]).withColumn(
-        "c", previous_cutoff(F.col("t"), F.col("etl_hour"), F.col("etl_minutes")))
+        "c", previous_cutoff(F.col("t"), F.col("etl_hour"), F.col("etl_minutes"))).withColumn(
+        "c", F.when(F.col("c") > F.col("t"), no_cutoff).otherwise(F.col("c")))
     per_read = with_cutoff.groupBy("table_id", "t").agg(
         F.max(F.col("c").isNull()).alias("bad"), F.max("c").alias("c"))
 
@@ -50,6 +53,9 @@ def workload_replay(statements: DataFrame, mirrors: DataFrame, refresh_log: Data
         per_read.filter(~F.col("bad"))
         .groupBy("table_id", "c").agg(F.min("t").alias("f"))
     )
+    # Before any cutoff only the very first read can refresh, and only an id never refreshed.
+    opening = F.min("f").over(Window.partitionBy("table_id"))
+    periods = periods.withColumn("opening", opening).where((F.col("c") != no_cutoff) | (F.col("f") == F.col("opening")))
     initial = latest_refresh(refresh_log).select("table_id", parse_stamp(F.col("stamp")).alias("s0"))
     w = Window.partitionBy("table_id").orderBy("c")
     running = Window.partitionBy("table_id").orderBy("c").rowsBetween(Window.unboundedPreceding, 0)

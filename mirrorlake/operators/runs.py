@@ -86,7 +86,10 @@ def refresh_concurrency(refresh_runs: DataFrame, bucket: str = "HOUR") -> DataFr
         .filter(F.col("delta") == 1)
         .groupBy(F.col("t").cast("date").alias("day")).agg(F.max("active").alias("peak_events"))
     )
-    per_day_delta = events.groupBy(F.col("t").cast("date").alias("day")).agg(F.sum("delta").alias("d"))
+    # A run that ends at midnight does not run on the next day; days without events carry on too.
+    last_moment = F.col("t") - F.when(F.col("delta") == -1, F.expr("INTERVAL 1 MICROSECOND")).otherwise(F.expr("INTERVAL 0 MICROSECOND"))
+    per_day_delta = (events.select(last_moment.cast("date").alias("day"), "delta")
+                     .unionByName(started.select("day", F.lit(0).alias("delta"))).groupBy("day").agg(F.sum("delta").alias("d")))
     at_midnight = per_day_delta.select(
         "day", F.sum("d").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("at_start"))
     return (

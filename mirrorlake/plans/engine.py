@@ -5,7 +5,7 @@ A :class:`Lake` lives under one root folder::
     {root}/registry/connections    append-only connection registry (Parquet)
     {root}/registry/mirrors        append-only mirror registry
     {root}/registry/refresh_log    one row per snapshot version written
-    {root}/snapshots/{id}/v=NNNNNN one folder per copy of a source table
+    {root}/snapshots/{id}/{db}.{table}/v=NNNNNN   one folder per copy of a source table
     {root}/catalog/{db}            locations of the lake databases
 
 A refresh reads the whole source table, writes it into a new snapshot folder, appends one
@@ -16,14 +16,18 @@ overwritten, so readers that opened it keep working and a failed copy leaves it
 The copy itself is an ordinary distributed Spark job (a partitioned JDBC read when the mirror's
 ``read_options`` name a partition column, then a Parquet write); the driver only decides what to
 refresh, from the few registry and log rows of the mirrors a statement names.
+
+Several mirrors may carry one id.  Each lake name has its own snapshots, and one without any counts
+as never refreshed.  Methods take an id, which must then name one lake table, or a registry row.
 """
 
 from __future__ import annotations
 
-import re
 import threading
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,7 @@ from pyspark.sql import types as T
 
 from mirrorlake import schemas
 from mirrorlake.functions.config import config_fingerprint
+from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import schedule_ok
 from mirrorlake.functions.sqlrefs import read_names
 from mirrorlake.operators import freshness
@@ -53,18 +58,6 @@ class MirrorError(RuntimeError):
     """A mirror could not be refreshed, registered or served."""
 
 
-def split_name(raw: str) -> tuple[str | None, str | None, str | None]:
-    """(catalog, database, table) of a typed name, by the rules of ``name_parts``."""
-    parts = raw.replace("`", "").split(".")
-    if len(parts) == 1:
-        return None, "default", parts[0]
-    if len(parts) == 2:
-        return None, parts[0], parts[1]
-    if len(parts) == 3:
-        return parts[0], parts[1], parts[2]
-    return None, None, None
-
-
 def as_time(now) -> datetime:
     """A naive UTC datetime from text, a datetime, or None (the current time)."""
     if now is None:
@@ -78,6 +71,10 @@ def stamp_text(t: datetime) -> str:
     return t.strftime("%Y-%m-%d %H:%M:%S")
 
 
+def first_line(exc: Exception) -> str:
+    return (str(exc).strip().splitlines() or [type(exc).__name__])[0]
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -102,6 +99,7 @@ class Lake:
                 return JdbcSource(spark, conn, secrets)
         self.source_for = source_for
         self._lock = threading.RLock()
+        self._copying = defaultdict(threading.Lock)  # by lake name
 
     # -- registries -------------------------------------------------------------------------
 
@@ -255,19 +253,28 @@ class Lake:
             self._append("mirrors", self.spark.createDataFrame(
                 [tuple(m[f] for f in schemas.MIRRORS.fieldNames()) for m in accepted], schemas.MIRRORS))
             for m in accepted:
-                self.clone_schema(m["table_id"])
+                self.clone_schema(m)
         return self.spark.createDataFrame(outcomes, (
             "source_table string, lake_db string, lake_table string, n_payloads long, "
             "conn_found boolean, schedule_ok boolean, lake_name_shared boolean, status string"))
 
     # -- lookups ----------------------------------------------------------------------------
 
-    def mirror(self, table_id: str) -> dict:
-        """The registry row of ``table_id`` (the first by lake name when several carry it)."""
-        rows = self.mirrors.filter(F.col("table_id") == table_id).orderBy("lake_db", "lake_table").limit(1).collect()
+    def mirrors_of(self, table_id: str) -> list[dict]:
+        """One registry row for each lake table that carries ``table_id``; an unknown id raises."""
+        rows = self.mirrors.where(F.col("table_id") == table_id).orderBy("lake_db", "lake_table", "source_table").collect()
         if not rows:
             raise MirrorError(f"no mirror is registered under id {table_id!r}")
-        return rows[0].asDict()
+        return list({(r["lake_db"], r["lake_table"]): r.asDict() for r in reversed(rows)}.values())[::-1]
+
+    def mirror(self, key: str | dict) -> dict:
+        """The registry row of an id; a row is returned as it is."""
+        if isinstance(key, dict):
+            return key
+        found = self.mirrors_of(key)
+        if len(found) > 1:
+            raise MirrorError(f"id {key!r} names {len(found)} lake tables; pass the registry row of one")
+        return found[0]
 
     def _connection(self, conn_id: str) -> dict:
         rows = self.connections.filter(F.col("conn_id") == conn_id).limit(1).collect()
@@ -286,39 +293,50 @@ class Lake:
         source = self.source_for(self._connection(mirror["conn_id"]))
         return source.read(mirror["source_table"], mirror["read_options"])
 
-    def log_rows(self, table_id: str) -> DataFrame:
-        return self.refresh_log.filter(F.col("table_id") == table_id)
+    def log_rows(self, key: str | dict) -> DataFrame:
+        """The refresh log of one mirror; where mirrors share its id, the rows of its own snapshots."""
+        m = self.mirror(key)
+        rows = self.refresh_log.where(F.col("table_id") == m["table_id"])
+        if len(self.mirrors_of(m["table_id"])) > 1:
+            rows = rows.where(F.col("path").startswith(self.snapshot_folder(m) + "/"))
+        return rows
 
-    def served(self, table_id: str) -> Row | None:
-        rows = freshness.served_snapshots(self.log_rows(table_id)).collect()
+    def served(self, key: str | dict) -> Row | None:
+        rows = freshness.served_snapshots(self.log_rows(key)).collect()
         return rows[0] if rows else None
 
-    def is_stale(self, table_id: str, now) -> bool:
-        mirrors = self.mirrors.filter(F.col("table_id") == table_id)
-        verdicts = freshness.staleness(mirrors, self.log_rows(table_id), stamp_text(as_time(now))).collect()
-        if not verdicts:
-            raise MirrorError(f"no mirror is registered under id {table_id!r}")
-        return any(v["stale"] for v in verdicts)
+    def is_stale(self, key: str | dict, now) -> bool:
+        m = self.mirror(key)
+        row = self.spark.createDataFrame([tuple(m[f] for f in schemas.MIRRORS.fieldNames())], schemas.MIRRORS)
+        return freshness.staleness(row, self.log_rows(m), stamp_text(as_time(now))).first()["stale"]
 
     # -- lake names -------------------------------------------------------------------------
 
-    def snapshot_folder(self, table_id: str) -> str:
-        return f"{self.root}/snapshots/{re.sub(r'[^A-Za-z0-9_.-]', '_', table_id)}"
+    def snapshot_folder(self, key: str | dict) -> str:
+        """Folder of a mirror's snapshots: under its ``lake_location`` if it has one."""
+        m = self.mirror(key)
+        root = (m["lake_location"] or "").strip().rstrip("/") or f"{self.root}/snapshots"
+        return f"{root}/{quote(m['table_id'], safe='')}/{quote(m['lake_db'], safe='')}.{quote(m['lake_table'], safe='')}"
 
-    def _point(self, lake_db: str, lake_table: str, path: str, adopt_only: bool = False) -> None:
-        """Serve ``path`` under ``lake_db.lake_table``; a name held by another folder is refused."""
+    def _point(self, lake_db: str, lake_table: str, path: str) -> None:
+        """Serve ``path`` under ``lake_db.lake_table`` with the columns it has.
+
+        Only the catalog entry is replaced.  Files stay, so readers of the old snapshot go on.
+        """
         full = f"{_quote(lake_db)}.{_quote(lake_table)}"
         with self._lock:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(lake_db)} "
                            f"LOCATION '{self.root}/catalog/{lake_db}'")
-            if self.spark.catalog.tableExists(f"{lake_db}.{lake_table}"):
-                self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE {full}")
-            elif not adopt_only:
-                self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+            if self.spark.catalog.tableExists(full):
+                if self.spark.table(full).schema == self.spark.read.parquet(path).schema:
+                    self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+                    self.spark.sql(f"REFRESH TABLE {full}")
+                    return
+                self.spark.sql(f"DROP TABLE {full}")
+            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
 
     def _location(self, lake_db: str, lake_table: str) -> str | None:
-        if not self.spark.catalog.tableExists(f"{lake_db}.{lake_table}"):
+        if not self.spark.catalog.tableExists(f"{_quote(lake_db)}.{_quote(lake_table)}"):
             return None
         rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(lake_db)}.{_quote(lake_table)}")
                 .filter("col_name = 'Location'").collect())
@@ -326,23 +344,23 @@ class Lake:
 
     # -- copies -----------------------------------------------------------------------------
 
-    def clone_schema(self, table_id: str) -> DataFrame:
+    def clone_schema(self, key: str | dict) -> DataFrame:
         """Create the empty lake table of a mirror with its source's columns, as version 0.
 
         A lake name already serving a snapshot of this mirror is adopted and nothing is written;
         a name serving anything else is refused.  Returns (position, column_name, data_type,
         n_rows) of the served table.
         """
-        m = self.mirror(table_id)
-        folder = self.snapshot_folder(table_id)
+        m = self.mirror(key)
+        folder = self.snapshot_folder(m)
         location = self._location(m["lake_db"], m["lake_table"])
-        if location is not None and folder not in location:
+        if location is not None and folder.rpartition(":")[2] != location.rpartition(":")[2].rpartition("/")[0]:
             raise MirrorError(f"lake name {m['lake_db']}.{m['lake_table']} is used by another table")
         if location is None:
             path = lake.version_path(folder, 0)
             self._source_df(m).limit(0).write.mode("errorifexists").parquet(path)
             self._append("refresh_log", self.spark.createDataFrame(
-                [(table_id, 0, as_time(None), "CREATE TABLE AS SELECT", None, path, 0)], schemas.REFRESH_LOG))
+                [(m["table_id"], 0, as_time(None), "CREATE TABLE AS SELECT", None, path, 0)], schemas.REFRESH_LOG))
             self._point(m["lake_db"], m["lake_table"], path)
         served = self.spark.table(f"{_quote(m['lake_db'])}.{_quote(m['lake_table'])}")
         n_rows = served.count()
@@ -350,14 +368,14 @@ class Lake:
                 for i, f in enumerate(served.schema.fields)]
         return self.spark.createDataFrame(cols, "position int, column_name string, data_type string, n_rows long")
 
-    def refresh(self, table_id: str, now=None) -> dict:
+    def refresh(self, key: str | dict, now=None) -> dict:
         """Copy the mirror's whole source into a new snapshot, log it and serve it."""
-        m = self.mirror(table_id)
-        start = as_time(now)
+        m = self.mirror(key)
+        table_id, start = m["table_id"], as_time(now)
         source = self._source_df(m)
-        folder = self.snapshot_folder(table_id)
+        folder = self.snapshot_folder(m)
         with self._lock:
-            logged = self.log_rows(table_id).agg(F.max("version")).first()[0]
+            logged = self.log_rows(m).agg(F.max("version")).first()[0]
             taken = lake.list_versions(self.spark, folder, committed=False)
             version = max([-1 if logged is None else logged] + taken) + 1
             version = max(version, 1)
@@ -369,49 +387,53 @@ class Lake:
         self._point(m["lake_db"], m["lake_table"], path)
         return {"table_id": table_id, "version": version, "n_rows": n_rows, "stamp": stamp_text(start), "path": path}
 
-    def refresh_if_stale(self, table_id: str, now=None) -> dict:
-        """Refresh one mirror when it is stale at ``now``: status refreshed, skipped or failed."""
-        if not self.is_stale(table_id, now):
-            status, error = "skipped", None
-        else:
-            try:
-                self.refresh(table_id, now)
-                status, error = "refreshed", None
-            except Exception as exc:
-                status, error = "failed", (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-                error = error or type(exc).__name__
-        served = self.served(table_id)
-        return {"table_id": table_id, "status": status,
+    def refresh_if_stale(self, key: str | dict, now=None) -> dict:
+        """Refresh one mirror when it is stale at ``now``: status refreshed, skipped or failed.
+
+        One caller at a time copies a mirror; those that waited find it fresh and skip.
+        """
+        m, error = self.mirror(key), None
+        with self._copying[m["lake_db"].lower(), m["lake_table"].lower()]:
+            status = "refreshed" if self.is_stale(m, now) else "skipped"
+            if status == "refreshed":
+                try:
+                    self.refresh(m, now)
+                except Exception as exc:
+                    status, error = "failed", first_line(exc)
+            served = self.served(m)
+        return {"table_id": m["table_id"], "status": status,
                 "version": None if served is None else served["version"],
                 "n_rows": None if served is None else served["n_rows"],
                 "stamp": None if served is None else served["stamp"], "error": error}
 
-    def refresh_many(self, table_ids, now=None, concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
-        """Refresh each distinct id if stale, at most ``concurrency`` copies at once."""
-        ids = list(dict.fromkeys(table_ids))
+    def refresh_many(self, keys, now=None, concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
+        """Refresh each distinct mirror if stale, at most ``concurrency`` copies at once.
+
+        An id stands for every mirror that carries it.  An unknown id is reported as failed.
+        """
+        wanted, outcomes = {}, []
+        for key in keys:
+            try:
+                for m in [key] if isinstance(key, dict) else self.mirrors_of(key):
+                    wanted.setdefault((m["lake_db"].lower(), m["lake_table"].lower()), m)
+            except MirrorError as exc:
+                outcomes.append({"table_id": key, "status": "failed", "version": None, "n_rows": None, "stamp": None, "error": str(exc)})
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            outcomes = list(pool.map(lambda i: self._safe_refresh(i, now), ids))
+            outcomes += pool.map(lambda m: self.refresh_if_stale(m, now), wanted.values())
         return self.spark.createDataFrame([tuple(o[f] for f in OUTCOME_SCHEMA.fieldNames()) for o in outcomes],
                                           OUTCOME_SCHEMA)
 
-    def _safe_refresh(self, table_id: str, now) -> dict:
-        try:
-            return self.refresh_if_stale(table_id, now)
-        except Exception as exc:
-            return {"table_id": table_id, "status": "failed", "version": None, "n_rows": None,
-                    "stamp": None, "error": str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__}
-
     # -- read-through SQL -------------------------------------------------------------------
 
-    def mirrors_read(self, sql_text: str) -> list[str]:
-        """Distinct ids of the registered mirrors a statement reads."""
-        names = {split_name(n)[1:] for n in read_names(sql_text)}
-        names = [(d, t) for d, t in names if d is not None and t is not None]
+    def mirrors_read(self, sql_text: str) -> list[dict]:
+        """Registry rows of the mirrors a statement reads, one for each lake name."""
+        names = read_names(sql_text)
         if not names:
             return []
-        wanted = self.spark.createDataFrame(names, "lake_db string, lake_table string")
-        rows = self.mirrors.join(F.broadcast(wanted), ["lake_db", "lake_table"]).select("table_id").distinct()
-        return sorted(r["table_id"] for r in rows.collect())
+        wanted = self.spark.createDataFrame([(n,) for n in names], "name string").select(name_parts(F.col("name")).alias("p"))
+        wanted = wanted.select(F.col("p.database").alias("lake_db"), F.col("p.table").alias("lake_table")).distinct()
+        rows = self.mirrors.join(F.broadcast(wanted), ["lake_db", "lake_table"]).orderBy("lake_db", "lake_table", "table_id").collect()
+        return list({(r["lake_db"], r["lake_table"]): r.asDict() for r in reversed(rows)}.values())[::-1]
 
     def sql(self, sql_text: str, now=None, allow_stale: bool = False,
             concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
@@ -431,12 +453,14 @@ class Lake:
     def recover(self) -> DataFrame:
         """Re-create every registered lake name from the refresh log alone.
 
-        Returns the plan: per registered id the served version, path, stamp and row count.
+        Returns the plan: per registered id the served version, path, stamp and row count.  A lake
+        name whose snapshot folder is gone is left out.
         """
         plan = freshness.session_recover_plan(self.mirrors, self.refresh_log)
-        names = self.mirrors.select("table_id", "lake_db", "lake_table").distinct()
-        for r in names.join(plan.filter(F.col("path").isNotNull()), "table_id").toLocalIterator():
-            self._point(r["lake_db"], r["lake_table"], r["path"])
+        for r in self.mirrors.dropDuplicates(["table_id", "lake_db", "lake_table"]).toLocalIterator():
+            served = self.served(r.asDict())
+            if served is not None and served["path"] and self._exists(served["path"]):
+                self._point(r["lake_db"], r["lake_table"], served["path"])
         return plan
 
     def schema_drift(self) -> DataFrame:

@@ -1,7 +1,5 @@
 """Where reliable checkpoints go, and cutting the lineage of iterative plans."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -10,16 +8,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
 
-    When neither the setting nor the context names one, a local-mode session (one machine, as in
-    tests) gets a fresh temporary folder; any other session must name a shared folder.
+    One must be named: a folder of one machine would be lost with it.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="mirrorlake-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

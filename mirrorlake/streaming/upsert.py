@@ -18,9 +18,10 @@ from mirrorlake.plans.lineage import checkpoint_root
 from mirrorlake.sources import lake
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
-    if os.path.isfile(path):
+    fs, at, _ = lake._fs(spark, path)
+    if fs.exists(at) and fs.getFileStatus(at).isFile():
         head, name = os.path.split(path)
         return f"{head}/[{name[0]}]{name[1:]}"
     return path
@@ -30,7 +31,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def job_folders(spark: SparkSession, name: str, source_folder: str, out: str | None = None,
