@@ -20,6 +20,7 @@ _TOKEN = re.compile(
       | (?P<sq>'(?:[^'\\]|\\.)*')
       | (?P<dq>"(?:[^"\\]|\\.)*")
       | (?P<bq>`(?:[^`]|``)*`)
+      | (?P<raw>[rR](?:'[^']*'|"[^"]*"))
       | (?P<word>\w+)
       | (?P<punct>.)""",
     re.S | re.X,
@@ -30,8 +31,9 @@ _CLAUSE_END = {
     "where", "group", "having", "order", "limit", "offset", "union", "intersect", "except",
     "minus", "window", "qualify", "sort", "cluster", "distribute", "select", "insert",
 }
-# Words that may stand in a relation position without being a table name.
-_NOT_A_NAME = {"select", "with", "values", "lateral", "table", "unnest"}
+_SET_OPERATORS = {"union", "intersect", "except", "minus"}
+# Words that may begin a query.
+_QUERY_STARTS = {"select", "with", "values", "from", "table"}
 
 
 class _Unparsable(Exception):
@@ -62,7 +64,7 @@ def _tokens(text):
         if kind in ("ws", "line"):
             continue
         value = m.group(kind)
-        if kind in ("sq", "dq"):
+        if kind in ("sq", "dq", "raw"):
             out.append(("lit", value))
         elif kind == "bq":
             out.append(("ident", value[1:-1].replace("``", "`")))
@@ -75,109 +77,124 @@ def _tokens(text):
     return out
 
 
-def read_names(text):
-    """Distinct relation names a statement reads, parts joined by '.', case as written."""
-    if text is None:
-        return []
-    try:
-        toks = _tokens(text)
-    except _Unparsable:
-        return []
-    if not toks:
-        return []
-    names = []
-    depth = 0
-    in_from = {}  # depth -> inside a FROM clause
-    ctes = []  # (depth, lower-cased CTE names visible from that depth on)
-    expect_rel = False
-    skip_target = False
-    cte_depth = None  # depth of an open WITH list
-    cte_expect_name = False
-    i, n = 0, len(toks)
-
-    def is_name_tok(k):
-        return k < n and toks[k][0] in ("word", "ident")
-
-    def visible_cte(name):
-        low = name.lower()
-        return any(low in s for _, s in ctes)
-
-    while i < n:
-        kind, val = toks[i]
-        low = val.lower() if kind == "word" else None
-        if cte_expect_name and kind in ("word", "ident"):
+class _Scope:
+    """What is known of one pair of brackets, or of the whole statement."""
+
+    def __init__(self, start):
+        self.start = start        # index of the token that would begin a query here
+        self.is_query = False
+        self.awaits_from = False  # a SELECT list is open
+        self.in_from = False      # a comma leads to another relation
+        self.ctes = set()         # lower-case names defined here so far
+        self.in_with = False
+        self.pending = None       # name whose definition is being read; it does not see itself
+
+
+def _find_names(toks):
+    names, scopes = [], [_Scope(0)]
+    expected = None  # what the next name is: "relation", "target" (of INSERT) or "cte"
+    recursive = False
+
+    def word(k):
+        return toks[k][1].lower() if 0 <= k < len(toks) and toks[k][0] == "word" else None
+
+    def opens_query(k):
+        while k < len(toks) and toks[k] == ("p", "("):
+            k += 1
+        return word(k) in _QUERY_STARTS
+
+    i = 0
+    while i < len(toks):
+        kind, value = toks[i]
+        low, scope = word(i), scopes[-1]
+        i += 1
+        if expected == "cte" and kind in ("word", "ident"):
             if low == "recursive":
-                i += 1
+                recursive = True
                 continue
-            ctes.append((depth, {val.lower()}))
-            cte_expect_name = False
-            i += 1
-            continue
-        if (expect_rel or skip_target) and kind in ("word", "ident") and low not in _NOT_A_NAME:
-            parts = [val]
-            j = i + 1
-            while j + 1 < n and toks[j] == ("p", ".") and is_name_tok(j + 1):
-                parts.append(toks[j + 1][1])
-                j += 2
-            is_function = j < n and toks[j] == ("p", "(")
-            if skip_target:
-                skip_target = False
-            elif not is_function and not (len(parts) == 1 and visible_cte(parts[0])):
+            scope.pending, expected = value.lower(), None
+            if recursive:
+                scope.ctes.add(scope.pending)
+        elif expected and kind in ("word", "ident"):
+            if expected == "relation" and low in _CLAUSE_END:
+                raise _Unparsable()
+            if low == "lateral":
+                continue
+            if low == "values":  # rows of literals, whose commas lead to no relation
+                scope.in_from, expected = False, None
+                continue
+            parts = [value]
+            while i + 1 < len(toks) and toks[i] == ("p", ".") and toks[i + 1][0] in ("word", "ident"):
+                parts.append(toks[i + 1][1])
+                i += 2
+            is_function = i < len(toks) and toks[i] == ("p", "(")
+            is_cte = len(parts) == 1 and any(value.lower() in s.ctes for s in scopes)
+            if expected == "relation" and not is_function and not is_cte:
                 names.append(".".join(parts))
-            expect_rel = False
-            i = j
-            continue
-        expect_rel = False
-        if kind == "p":
-            if val == "(":
-                depth += 1
-                nxt = toks[i + 1] if i + 1 < n else None
-                if toks[i - 1 if i else 0] in (("word", "from"),) or (
-                    i and toks[i - 1][0] == "word" and toks[i - 1][1].lower() in ("from", "join")
-                ):
-                    if nxt is not None and not (nxt[0] == "word" and nxt[1].lower() in ("select", "with", "values", "from")) and nxt != ("p", "("):
-                        in_from[depth] = True
-                        expect_rel = True
-            elif val == ")":
-                in_from.pop(depth, None)
-                ctes = [(d, s) for d, s in ctes if d < depth]
-                if cte_depth is not None and depth <= cte_depth:
-                    cte_depth = None
-                depth -= 1
-            elif val == ",":
-                if cte_depth == depth:
-                    cte_expect_name = True
-                elif in_from.get(depth):
-                    expect_rel = True
-            i += 1
-            continue
-        if kind == "word":
-            if low == "from":
-                in_from[depth] = True
-                expect_rel = True
+            elif expected == "target":
+                scope.start = i
+            expected = None
+        elif value == "(" and kind == "p":
+            scopes.append(_Scope(i))
+            if expected != "relation" or word(i) in _QUERY_STARTS:
+                expected = None
+        elif value == ")" and kind == "p":
+            if len(scopes) == 1 or expected == "relation":
+                raise _Unparsable()
+            scopes.pop()
+            outer = scopes[-1]
+            if outer.pending and scope.is_query:
+                outer.ctes.add(outer.pending)
+                outer.pending = None
+            if not outer.is_query:  # the columns or partition of an INSERT target may precede its query
+                outer.start = i
+        elif value == "," and kind == "p":
+            expected = "cte" if scope.in_with else "relation" if scope.in_from else None
+        elif low and toks[i - 2 if i > 1 else 0] != ("p", "."):
+            starts = i - 1 == scope.start
+            if low == "select":
+                scope.awaits_from = not (scope.is_query and scope.in_from)  # FROM may also come first
+                scope.is_query, scope.in_from, scope.in_with = True, False, False
+            elif low == "from":
+                if word(i - 2) == "distinct" and word(i - 3) in ("is", "not"):
+                    continue
+                if scope.awaits_from or starts or scope.in_with:
+                    scope.is_query, scope.in_from, scope.in_with = True, True, False
+                    scope.awaits_from, expected = False, "relation"
+                elif scope.is_query:
+                    raise _Unparsable()
             elif low == "join":
-                expect_rel = True
-            elif low == "with":
-                cte_depth = depth
-                cte_expect_name = True
+                expected = "relation"
+            elif low == "table" and (starts or scope.in_with):
+                scope.is_query, scope.in_with, expected = True, False, "relation"
+            elif low == "values" and starts:
+                scope.is_query = True
+            elif low == "with" and word(i) not in ("rollup", "cube") and not scope.is_query:
+                scope.in_with, expected, recursive = True, "cte", False
+            elif low == "lateral" and word(i) == "view":
+                scope.in_from = False
             elif low == "insert":
-                j = i + 1
-                while j < n and toks[j][0] == "word" and toks[j][1].lower() in ("into", "overwrite", "table"):
-                    j += 1
-                skip_target = True
-                i = j
-                continue
+                while word(i) in ("into", "overwrite", "table"):
+                    i += 1
+                scope.in_with, expected = False, "target"
+            elif low in _SET_OPERATORS:
+                after = i + (word(i) in ("all", "distinct"))
+                if opens_query(after):
+                    scope.awaits_from = scope.in_from = False
+                    scope.start = after
             elif low in _CLAUSE_END:
-                in_from[depth] = False
-                if low in ("select", "insert") and cte_depth == depth:
-                    cte_depth = None
-        i += 1
-    seen, out = set(), []
-    for name in names:
-        if name not in seen:
-            seen.add(name)
-            out.append(name)
-    return out
+                scope.in_from = False
+    if len(scopes) > 1 or expected == "relation":
+        raise _Unparsable()
+    return names
+
+
+def read_names(text):
+    """Distinct relation names a statement reads, parts joined by '.', case as written."""
+    try:
+        return list(dict.fromkeys(_find_names(_tokens(text or ""))))
+    except _Unparsable:
+        return []
 
 
 def _read_names_batch(texts: pd.Series) -> pd.Series:

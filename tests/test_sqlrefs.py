@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from mirrorlake.functions.sqlrefs import read_names
@@ -23,6 +25,25 @@ CASES = [
     ("", []),
     (None, []),
     ("SELECT * FROM db.t WHERE s = 'unterminated", []),
+    ("SELECT extract(YEAR FROM x), trim(BOTH ' ' FROM y) FROM db.t", ["db.t"]),
+    ("SELECT * FROM db.t WHERE a IS DISTINCT FROM b AND c IS NOT DISTINCT FROM d", ["db.t"]),
+    ("SELECT k, v FROM db.t LATERAL VIEW explode(m) e AS k, v", ["db.t"]),
+    ("WITH t AS (SELECT * FROM t) SELECT * FROM t", ["t"]),
+    ("WITH RECURSIVE r AS (SELECT 1 AS n UNION ALL SELECT n + 1 FROM r) SELECT * FROM r", []),
+    ("WITH a AS (SELECT * FROM db.t), b(x) AS (SELECT * FROM a) SELECT * FROM b, c", ["db.t", "c"]),
+    ("SELECT * FROM a, (b JOIN c)", ["a", "b", "c"]),
+    ("SELECT r'a\\' AS s, 1 FROM db.t WHERE x = R\"FROM db.u\"", ["db.t"]),
+    ("TABLE db.t", ["db.t"]),
+    ("SELECT * FROM db.a UNION ALL TABLE db.b", ["db.a", "db.b"]),
+    ("INSERT INTO db.target (a, b) TABLE db.src", ["db.src"]),
+    ("INSERT INTO db.target WITH c AS (SELECT * FROM db.src) SELECT * FROM c", ["db.src"]),
+    ("FROM db.t SELECT a, b", ["db.t"]),
+    ("SELECT a, count(*) FROM db.t GROUP BY a WITH ROLLUP", ["db.t"]),
+    ("SELECT * FROM VALUES (1), (2) AS v(x) JOIN db.t", ["db.t"]),
+    ("SELECT * EXCEPT (a) FROM db.t", ["db.t"]),
+    ("SELECT * FROM ((SELECT * FROM db.a) UNION (SELECT * FROM db.b)) u, db.c", ["db.a", "db.b", "db.c"]),
+    ("SELECT FROM WHERE db.t FROM db.u", []),
+    ("SELECT * FROM (SELECT * FROM db.t", []),
 ]
 
 
@@ -31,6 +52,27 @@ def test_read_names(sql, names):
     assert read_names(sql) == names
 
 
+def test_names_equal_those_of_sparks_parser(spark, smallest_dir):
+    """Every statement of the query log; names defined by WITH are told apart by their scope alone."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    texts = spark.read.parquet(f"{smallest_dir}/statements.parquet").select("sql_text").where("sql_text <> ''").distinct()
+    for text, in texts.collect():
+        try:
+            plan = parser.parsePlan(text).toString()
+        except Exception:
+            assert read_names(text) == [], text
+            continue
+        defined = {name.lower() for name in re.findall(r"(?:\bWITH(?: RECURSIVE)?|\),)\s+`?(\w+)`?\s*(?:\([^()]*\)\s*)?AS\s*\(", text, re.I)}
+        read = {".".join(parts.split(", ")) for parts in re.findall(r"'UnresolvedRelation \[([^\]]*)\]", plan)}
+        found = set(read_names(text))
+        assert found <= read, text
+        assert {name.lower() for name in read - found} <= defined | insert_targets(text), text
+
+
+def insert_targets(text):
+    return {name.replace("`", "").lower() for name in re.findall(r"\bINSERT\s+(?:INTO|OVERWRITE)\s+(?:TABLE\s+)?([\w.`]+)", text, re.I)}
+
+
 def test_statement_tables_distinct_per_statement(spark):
     from conftest import rows_of, table
     from mirrorlake.operators.reads import statement_tables
