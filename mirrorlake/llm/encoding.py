@@ -30,7 +30,7 @@ from mirrorlake.tables import read_table
 #: The public split pattern of the 50k byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN).findall
-KEPT_PIECES = 400_000
+KEPT_PIECES = 600_000
 PIECES_AT_ONCE = 20_000
 #: Bytes from which a piece is merged by ``ENCODE_LONG``.
 LONG_PIECE = 100
@@ -154,7 +154,8 @@ class Encoder:
         split = list(map(SPLIT, units.vocabulary.to_pylist()))
         if len(self.known) > KEPT_PIECES:
             self.forget()
-        new = [piece for piece in dict.fromkeys(chain.from_iterable(split)) if piece not in self.known]
+        # In order of length, so that few calls need the many rounds of long pieces.
+        new = sorted((piece for piece in dict.fromkeys(chain.from_iterable(split)) if piece not in self.known), key=len)
         for at in range(0, len(new), PIECES_AT_ONCE):
             self.learn(new[at:at + PIECES_AT_ONCE])
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, split), "int64", len(split)))])
