@@ -5,7 +5,9 @@ and punctuation are summed and divided by the number of nodes; both ratios are s
 that follow each other in the page and multiplied.  Paths that reach a share of the best path are
 content, and so is all else in the sections these lie in (a heading has few characters, but stands
 beside the paragraphs).  Menus, headers, footers, sidebars, notices, adverts, forms and reader
-comments never count: they are known by tag, role or class.
+comments do not count: they are known by tag, or by a whole class, id or role.  Such a name may also
+stand on the layout around the content, so an element stays that holds the main element, the longest
+article or, on pages without these, most of the text.
 
 Blocks keep the page's order, one per line, white space inside them reduced to single spaces.
 Null, empty and text-less pages give the empty text.  Unclosed tags end with their parent.
@@ -13,7 +15,9 @@ Null, empty and text-less pages give the empty text.  Unclosed tags end with the
 
 from __future__ import annotations
 
+import math
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -33,50 +37,122 @@ SECTIONS = frozenset("html body main article section div td".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "menu nav ol p pre section table ul".split())
 NOT_CONTENT = frozenset("nav header footer aside form button menu dialog".split())
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_BEFORE = r"(?:(?:site|page|global|main|top|bottom|left|right|primary|secondary|post|entry|article|user|reader|wp|widget|block)[-_])*"
+_AFTER = r"(?:[-_](?:area|list|section|wrap|wrapper|container|box|bar|block|widget|body|links?|buttons?|form|left|right|top|bottom|\d+))*"
+#: Whole names; a heading of the content itself, such as "entry-header", is none of them.
+COMMENT_NAMES = re.compile(_BEFORE + r"(?:comments?|disqus|respon[ds]e?s?|replies)" + _AFTER)
 NOT_CONTENT_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|"
-    r"comments?|disqus|respon[ds]e?s?|replies|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|related|share|"
-    r"sharing|social|subscribe|newsletter|popup|modal|complementary|contentinfo|search)(?![a-z])", re.I)
+    r"(?!(?:page|post|entry|article)[-_]header)" + _BEFORE + r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|"
+    r"sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|related|share|sharing|social|subscribe|newsletter|popup|modal|"
+    r"complementary|contentinfo|search)" + _AFTER)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 SHARE_OF_BEST = 0.1
 
 
-def text_nodes(html: str) -> list[tuple[str, int, str]]:
-    """(path, block number, text) of every text node outside of what is never content."""
-    nodes, stack, hidden, block, at = [], [], 0, 0, 0
+@dataclass(eq=False)
+class Aside:
+    """An element that is not content by its tag or names, and what it holds."""
+
+    around: Aside | None
+    times: float  # it is content if it holds more than so many times the other text
+    own: int = 0  # characters outside of further such elements
+    length: int = 0
+    article: int = 0  # characters of the page's longest article, if that is inside
+    main: bool = False
+    shown: bool = False
+
+
+def said_aside(name: str, attributes: str) -> float | None:
+    """``Aside.times`` if tag or names say that an element is not content; comments may be longer than the post."""
+    if name in NOT_CONTENT and name != "form":
+        return math.inf
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split() if attributes else []
+    if any(map(COMMENT_NAMES.fullmatch, names)):
+        return 10.0
+    return 1.0 if name == "form" or any(map(NOT_CONTENT_NAMES.fullmatch, names)) else None
+
 
-    def close(depth: int) -> int:
-        gone = sum(part[1] for part in stack[depth:])
-        del stack[depth:]
-        return gone
+def show_content(asides: list[Aside], shown: int, marked: bool) -> None:
+    """Mark the elements that hold the content in spite of their names.
+
+    ``shown`` characters lie outside of all; ``marked`` pages have text in a main or article element.
+    """
+    for aside in reversed(asides):
+        aside.length += aside.own
+        if aside.around:
+            aside.around.length += aside.length
+    total = shown + sum(aside.length for aside in asides if not aside.around)
+    for aside in asides:
+        most = not marked and 2 * aside.length > total and aside.times < math.inf and aside.length > aside.times * shown
+        if (not aside.around or aside.around.shown) and (aside.main or 4 * aside.article > shown or most):
+            aside.shown = True
+            shown += aside.own
+
+
+def text_nodes(html: str) -> list[tuple[str, int, str]]:
+    """(path, block number, text) of every text node outside of what is not content."""
+    nodes, stack, block, at, shown = [], [], 0, 0, 0
+    asides: list[Aside] = []
+    articles: list[list] = []  # the element that is not content around each, and its characters
+    mains: list[list] = []
+
+    def add(text: str) -> None:
+        nonlocal shown
+        aside, length = stack[-1][1] if stack else None, len(text.strip())
+        nodes.append(("/".join(part[0] for part in stack), block, text, aside))
+        if aside:
+            aside.own += length
+        else:
+            shown += length
+        for part in stack:
+            if part[2]:
+                part[2][1] += length
 
     for tag in MARKUP.finditer(html):
-        if tag.start() > at and not hidden:
-            nodes.append(("/".join(part[0] for part in stack), block, html[at:tag.start()]))
+        if tag.start() > at:
+            add(html[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        if name == "br" and not hidden:
-            nodes.append(("/".join(part[0] for part in stack), block, " "))
+        if name == "br":
+            add(" ")
         block += name not in INLINE and name != "br"
         if tag[2]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
             if depth is not None:
-                hidden -= close(depth)
+                del stack[depth:]
         elif name not in VOID:
             if name in ENDS_PARAGRAPH or name in ("li", "td", "tr", "dt", "dd"):
                 same = "p" if name in ENDS_PARAGRAPH else name
                 depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == same), None)
                 if depth is not None and not any(part[0] in SECTIONS or part[0] in ("ul", "ol", "table") for part in stack[depth + 1:]):
-                    hidden -= close(depth)
-            out = name in NOT_CONTENT or bool(tag[4] and name not in ("html", "body", "article", "main") and NOT_CONTENT_NAMES.search(tag[4]))
+                    del stack[depth:]
             if not tag[4].endswith("/") or name not in ("path", "circle"):
-                stack.append((name, out))
-                hidden += out
-    if at < len(html) and not hidden:
-        nodes.append(("/".join(part[0] for part in stack), block, html[at:]))
-    return nodes
+                aside, article = stack[-1][1] if stack else None, None
+                times = said_aside(name, tag[4])
+                if name == "main":
+                    article = [aside, 0]
+                    mains.append(article)
+                    around = aside
+                    while around:
+                        around.main, around = True, around.around
+                elif name == "article" and times is None:
+                    article = [aside, 0]
+                    articles.append(article)
+                elif times is not None and name not in ("html", "body", "article"):
+                    aside = Aside(aside, times)
+                    asides.append(aside)
+                stack.append((name, aside, article))
+    if at < len(html):
+        add(html[at:])
+    if articles:
+        around, length = max(articles, key=lambda article: article[1])
+        while around:
+            around.article, around = length, around.around
+    show_content(asides, shown, any(length for _, length in articles + mains))
+    return [node[:3] for node in nodes if not node[3] or node[3].shown]
 
 
 def content_sections(nodes: list[tuple[str, int, str]]) -> tuple[str, ...]:

@@ -68,6 +68,19 @@ def test_main_text(html, text):
     assert extraction.main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div><p>Left over.</p>", "<div class='post comments-open'>{}</div><p>Left over.</p>",
+    "<div class='sidebar'>{}</div><footer>Left over.</footer>", "<form id='search'><main>{}</main></form>",
+    "<div id=header><div class='comments'><p>So wrong.</p></div><article>{}</article></div>",
+    "<div>{}</div><div id='site-header'>Menu.</div><div class='sidebar-left x'>More.</div><ol class='comment-list'><li>" + "So wrong. " * 30 + "</ol>",
+])
+def test_layout_names_do_not_hide_the_content(page):
+    # made-up pages
+    text = "The ship left the harbour at dawn, and nobody saw it again. The harbour master, asked twice, said nothing."
+    assert text in extraction.main_text(page.format(f"<p>{text}</p>"))
+    assert not re.search("wrong|Menu|More", extraction.main_text(page.format(f"<p>{text}</p>")))
+
+
 def test_leaks_tolerate_a_replaced_word(spark, odd_docs, no_docs):
     item = "alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo lima mike november oscar papa"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
