@@ -13,7 +13,8 @@ registers become likelier the more two sets share.
    size, each pair of blocks a task of its own, and return links that span what they connect.
 4. Links join to components, named after their smallest id.
 
-A pair at the threshold shares no band with a chance below one in a hundred million.  Null, empty and
+A pair at the threshold shares no band with a chance below one in a hundred million at 85 per cent, and
+two in a million at 80.  Null, empty and
 blank texts have the empty set and link with nothing.  Texts under five words are one shingle.
 """
 
@@ -106,6 +107,7 @@ def spanning_links(member: np.ndarray, rows: np.ndarray, sets: list[np.ndarray],
     """Links that connect the members of a block as all their exact links would."""
     size = np.array(list(map(len, sets)))
     first, second, likely = [], [], []
+    margin = max(0.08, 5 * np.sqrt(threshold / 100 * (1 - threshold / 100) / REGISTERS))  # five standard errors
     for i in range(len(member) - 1):
         near = i + 1 + np.flatnonzero(np.minimum(size[i + 1:], size[i]) * 100 >= threshold * np.maximum(size[i + 1:], size[i]))
         equal = np.count_nonzero(rows[near] == rows[i], axis=1)
@@ -113,7 +115,7 @@ def spanning_links(member: np.ndarray, rows: np.ndarray, sets: list[np.ndarray],
         if len(near):
             larger = np.count_nonzero(rows[i] > rows[near], axis=1)
             estimate = likeliest_similarity(larger, equal, np.full(len(near), size[i]), size[near])
-            kept = estimate >= threshold / 100 - 0.08  # five standard errors
+            kept = estimate >= threshold / 100 - margin
             first.append(np.full(kept.sum(), i))
             second.append(near[kept])
             likely.append(estimate[kept])

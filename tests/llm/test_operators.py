@@ -180,3 +180,11 @@ def test_pipeline_over_the_smallest_tables(spark, smallest_dir):
     assert 0 < len(rows) < len(docs) and all(r["text"] == docs[r["doc_id"]] and r["n_tokens"] == len(r["ids"]) for r in rows)
     digest = by_id(encoding.token_digests(spark, smallest_dir))
     assert all(digest[r["doc_id"]]["decoded_sha256"] == hashlib.sha256(r["text"].encode()).hexdigest() for r in rows)
+def test_corpus_keeps_one_of_texts_that_share_80_in_100_shingles(spark):
+    words = [f"w{i}" for i in range(440)]
+    texts = [" ".join(words[k:k + 200]) for k in (0, 20, 230)]  # the first two share 176 of 216 shingles
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(by_id(corpus_pipeline.drop_near_duplicates(spark, docs, ""))) == [0, 2]
+    assert near_duplicates.one_of_each(docs).count() == 3
+
+
