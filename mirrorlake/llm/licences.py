@@ -1,7 +1,7 @@
 """Licence scans: exact phrases, and an exact set-similarity join of text blocks with notice templates.
 
-A block is a line.  A template is found in it when the block holds at least ``CONTAINMENT`` of the
-template's distinct words.  Words are ordered by how often the whole corpus has them, rarest first.
+A block is a run of consecutive words, half as long again as the template, wherever lines end.  A
+template is found in it when the block holds at least ``CONTAINMENT`` of the template's distinct words.  Words are ordered by how often the whole corpus has them, rarest first.
 A block can only reach the threshold if it holds one of the template's first words in that order
 (prefix filter), has enough words of templates at all (length filter), and enough of them from the
 first shared word on (positional filter).  What passes is counted exactly, so no block is missed.
@@ -41,13 +41,14 @@ TEMPLATES = [
     ("cc0", "dedicated to the public domain under cc0 1 0 universal"),
 ]
 CONTAINMENT = 0.9
+#: Words of a block for each word of the template, so that a few others may stand between.
+BLOCK_WORDS = 1.5
+#: Blocks that are compared at once.
+BLOCKS_AT_ONCE = 100_000
 
 
-def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Words of whole texts, and the line each stands in."""
-    lines = pc.split_pattern(pc.ascii_lower(pc.fill_null(texts, "")), pattern="\n")
-    by_line = words_of(lines.flatten(), SEPARATORS)
-    return Words(by_line.starts[lines.offsets.to_numpy() - lines.offsets[0].as_py()], by_line.codes, by_line.vocabulary), by_line.owners
+def _words(texts: pa.Array) -> Words:
+    return words_of(pc.ascii_lower(pc.fill_null(texts, "")), SEPARATORS)
 
 
 def word_order(docs: DataFrame, templates: list[tuple[str, str]]) -> list[str]:
@@ -56,7 +57,7 @@ def word_order(docs: DataFrame, templates: list[tuple[str, str]]) -> list[str]:
 
     def run(batches):
         for piece in pieces(batches):
-            words, _ = _words(piece.column("text"))
+            words = _words(piece.column("text"))
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
             at = pc.index_in(pa.array(wanted), words.vocabulary)
             there = at.is_valid()
@@ -84,15 +85,43 @@ def containing_blocks(block: np.ndarray, rank: np.ndarray, template: np.ndarray,
     return blocks[shared >= needed], shared[shared >= needed] / len(template)
 
 
+def containing_texts(words: Words, at: np.ndarray, rank: np.ndarray, template: np.ndarray, length: int,
+                     threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with a run of ``length`` words that holds ``threshold`` of a template's words, and the share each run holds.
+
+    ``at`` are the places of all templates' words, ``rank`` which words these are.  Runs begin at a word of
+    the template; those without any of its first words, or with too few of its words, are left out at once.
+    """
+    needed = math.ceil(threshold * len(template) - 1e-9)
+    mine = np.isin(rank, template)
+    at, rank = at[mine], rank[mine]
+    text = np.searchsorted(words.starts, at, side="right") - 1
+    begin, end = np.arange(len(at)), np.searchsorted(at, np.minimum(at + length, words.starts[text + 1]))
+    rare = np.concatenate([[0], np.cumsum(np.isin(rank, template[:len(template) - needed + 1]))])
+    runs = np.flatnonzero((end - begin >= needed) & (rare[end] > rare[begin]))
+    texts, shares = [np.zeros(0, "int64")], [np.zeros(0)]
+    for k in range(0, len(runs), BLOCKS_AT_ONCE):
+        some = runs[k:k + BLOCKS_AT_ONCE]
+        size = end[some] - some
+        block = np.repeat(np.arange(len(some)), size)
+        inside = np.arange(len(block)) - np.repeat(np.cumsum(size) - size, size) + some[block]
+        cells = np.unique(block << 16 | rank[inside])
+        blocks, share = containing_blocks(cells >> 16, cells & 0xFFFF, template, threshold)
+        texts.append(text[some[blocks]])
+        shares.append(share)
+    return np.concatenate(texts), np.concatenate(shares)
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = CONTAINMENT) -> DataFrame:
     """Phrase places and licence labels of every text; ``score`` is the largest share of a template found."""
     templates = templates or TEMPLATES
     order = word_order(docs, templates)
-    ranked = [(label, np.array(sorted({order.index(word) for word in text.split()}))) for label, text in templates]
+    ranked = [(label, np.array(sorted({order.index(word) for word in text.split()})), math.ceil(BLOCK_WORDS * len(text.split())))
+              for label, text in templates]
 
     def run(batches):
         for piece in pieces(batches):
-            words, line = _words(piece.column("text"))
+            words = _words(piece.column("text"))
             size, owner = piece.num_rows, words.owners
             base, labels = [set() for _ in range(size)], [set() for _ in range(size)]
             score, places, at = np.zeros(size), [], np.arange(len(words.codes))
@@ -115,13 +144,11 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, thresh
             first = np.append(found, 0)[np.where(none, 0, ends - n_base)]
             last = np.append(found, 0)[np.where(none, 0, ends - 1)]
             ranks = pc.fill_null(pc.index_in(words.vocabulary, pa.array(order)), -1).to_numpy()[words.codes]
-            cells = np.unique(line[ranks >= 0].astype("int64") << 16 | ranks[ranks >= 0])
-            text_of = np.zeros(line[-1] + 1 if len(line) else 0, "int64")
-            text_of[line] = owner
-            for label, template in ranked:
-                blocks, shares = containing_blocks(cells >> 16, cells & 0xFFFF, template, threshold)
-                np.maximum.at(score, text_of[blocks], shares)
-                for i in np.unique(text_of[blocks]):
+            placed = np.flatnonzero(ranks >= 0)
+            for label, template, length in ranked:
+                texts, shares = containing_texts(words, placed, ranks[placed].astype("int64"), template, length, threshold)
+                np.maximum.at(score, texts, shares)
+                for i in np.unique(texts):
                     labels[i].add(label)
             yield pa.record_batch({
                 "doc_id": piece.column("doc_id"), "n_words": words.counts, "n_base": pa.array(n_base, pa.int64()),

@@ -102,6 +102,30 @@ def test_licence_phrases_and_templates(spark, odd_docs, no_docs):
     assert licences.scan(odd_docs).where("labels <> ''").count() == 0 and licences.scan(no_docs).count() == 0
 
 
+def test_licence_notices_run_over_lines_but_are_not_scattered(spark):
+    texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+             "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "Licensed under the terms of the\nApache License, Version 2.0",
+             " and so on we went ".join("licensed under the apache license version 2 0".split())]
+    found = by_id(licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["labels"] for i in range(5)] == ["mit", "bsd", "mpl-2.0", "apache-2.0", ""]
+
+
+def test_runs_of_words_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(licences, "BLOCKS_AT_ONCE", 7)
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(-4, 8, rng.integers(0, 40)) for _ in range(200)]
+    ranks, starts = np.concatenate(texts), np.concatenate([[0], np.cumsum(list(map(len, texts)))])
+    at = np.flatnonzero(ranks >= 0)
+    for template, length in ((np.array([0, 3, 5, 6]), 6), (np.array([2]), 2), (np.arange(8), 12)):
+        for threshold in (0.6, 0.8, 1.0):
+            best = [max((len(np.intersect1d(t[k:k + length], template)) / len(template) for k in range(len(t))), default=0) for t in texts]
+            owners, shares = licences.containing_texts(licences.Words(starts, ranks, None), at, ranks[at], template, length, threshold)
+            found = np.zeros(len(texts))
+            np.maximum.at(found, owners, shares)
+            assert found.tolist() == [b if b >= threshold - 1e-9 else 0 for b in best]
+
+
 def test_containing_blocks_equal_brute_force():
     rng = np.random.default_rng(3)
     blocks = [np.unique(rng.integers(0, 12, rng.integers(0, 12))) for _ in range(300)]
@@ -173,13 +197,6 @@ def test_near_duplicate_chain_links_to_one_component(spark):
     assert [found[i]["component_id"] for i in range(5)] == [0, 0, 0, 0, 4]
 
 
-def test_pipeline_over_the_smallest_tables(spark, smallest_dir):
-    result = corpus_pipeline.run(spark, smallest_dir)
-    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(os.path.join(smallest_dir, "documents.parquet")).collect()}
-    rows = result.collect()
-    assert 0 < len(rows) < len(docs) and all(r["text"] == docs[r["doc_id"]] and r["n_tokens"] == len(r["ids"]) for r in rows)
-    digest = by_id(encoding.token_digests(spark, smallest_dir))
-    assert all(digest[r["doc_id"]]["decoded_sha256"] == hashlib.sha256(r["text"].encode()).hexdigest() for r in rows)
 def test_corpus_keeps_one_of_texts_that_share_80_in_100_shingles(spark):
     words = [f"w{i}" for i in range(440)]
     texts = [" ".join(words[k:k + 200]) for k in (0, 20, 230)]  # the first two share 176 of 216 shingles
@@ -188,3 +205,10 @@ def test_corpus_keeps_one_of_texts_that_share_80_in_100_shingles(spark):
     assert near_duplicates.one_of_each(docs).count() == 3
 
 
+def test_pipeline_over_the_smallest_tables(spark, smallest_dir):
+    result = corpus_pipeline.run(spark, smallest_dir)
+    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(os.path.join(smallest_dir, "documents.parquet")).collect()}
+    rows = result.collect()
+    assert 0 < len(rows) < len(docs) and all(r["text"] == docs[r["doc_id"]] and r["n_tokens"] == len(r["ids"]) for r in rows)
+    digest = by_id(encoding.token_digests(spark, smallest_dir))
+    assert all(digest[r["doc_id"]]["decoded_sha256"] == hashlib.sha256(r["text"].encode()).hexdigest() for r in rows)
