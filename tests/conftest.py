@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from mirrorlake import schemas
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -41,14 +39,3 @@ def odd_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="case-", dir="/tmp")
-
-
-def table(spark, name, rows):
-    """A DataFrame of ``rows`` with the fixed schema of table ``name``."""
-    return spark.createDataFrame(rows, schemas.BY_NAME[name])
-
-
-def rows_of(df, *cols):
-    """Sorted list of tuples of ``cols`` (all columns when none given)."""
-    cols = cols or df.columns
-    return sorted(tuple(r) for r in df.select(*cols).collect())

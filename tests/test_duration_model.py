@@ -1,6 +1,6 @@
 from datetime import datetime as dt
 
-from conftest import table
+from table_rows import table
 from mirrorlake.operators.duration_model import duration_model, training_rows
 
 

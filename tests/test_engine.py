@@ -3,7 +3,7 @@ from datetime import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table
+from table_rows import table
 from mirrorlake.plans.engine import Lake, MirrorError
 
 

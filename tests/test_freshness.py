@@ -2,7 +2,7 @@ from datetime import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, table
+from table_rows import rows_of, table
 from mirrorlake.functions.schedule import previous_cutoff, now_literal, field_problem
 from mirrorlake.functions.stamps import parse_stamp
 from mirrorlake.operators import freshness

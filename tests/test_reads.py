@@ -1,6 +1,6 @@
 from datetime import datetime as dt
 
-from conftest import rows_of, table
+from table_rows import rows_of, table
 from mirrorlake.operators import reads
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, table
+from table_rows import rows_of, table
 from mirrorlake.functions.schedule import previous_cutoff
 from mirrorlake.operators import freshness, reads, registry, runs
 from mirrorlake.operators.replay import workload_replay

@@ -74,7 +74,7 @@ def insert_targets(text):
 
 
 def test_statement_tables_distinct_per_statement(spark):
-    from conftest import rows_of, table
+    from table_rows import rows_of, table
     from mirrorlake.operators.reads import statement_tables
 
     st = table(spark, "statements", [
