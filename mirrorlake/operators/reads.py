@@ -1,9 +1,10 @@
 """What the query log reads: names per statement, matches to mirrors, refresh plans and usage.
 
-The query log is the largest table.  Names are extracted per row inside Arrow batches (a narrow
-map, no shuffle); everything after that is joins and grouped aggregates.  One mirror may be read
-by a large share of all statements, so joins of reads to the registry go through
-:func:`mirrorlake.plans.joins.salted_join`, which spreads a hot key over several tasks.
+The query log is the largest table, so each report reads it once: names are extracted by column
+expressions, and what else a report needs of a statement is carried along with them.  A submission
+that was retried repeats its whole row, so those columns tell no more rows apart.  One mirror may be
+read by a large share of all statements; joins of reads to the registry therefore go through
+:func:`mirrorlake.plans.joins.salted_join`, or follow after counting by name.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.window import Window
 
 from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import DEFAULT_NOW, cutoff_before, cutoff_offset, now_literal
-from mirrorlake.functions.sqlrefs import read_names_udf
+from mirrorlake.functions.sqlnames import read_names
 from mirrorlake.functions.stamps import parse_stamp
 from mirrorlake.operators.freshness import REASONS, latest_refresh, staleness
 from mirrorlake.plans.joins import salted_join
@@ -20,20 +21,20 @@ from mirrorlake.plans.joins import salted_join
 
 def statement_tables(statements: DataFrame) -> DataFrame:
     """Distinct (stmt_id, name) of relations each statement's SQL text reads."""
-    return (
-        statements.select("stmt_id", F.explode(read_names_udf(F.col("sql_text"))).alias("name"))
-        .distinct()
-    )
+    return statements.select("stmt_id", F.explode(read_names(F.col("sql_text"))).alias("name")).distinct()
 
 
-def statement_names(statements: DataFrame) -> DataFrame:
-    """Distinct (stmt_id, database, table) each statement reads: parsed text plus extra tables."""
-    from_text = statements.select("stmt_id", F.explode(read_names_udf(F.col("sql_text"))).alias("raw"))
-    extra = statements.select("stmt_id", F.explode("extra_tables").alias("raw"))
+def statement_names(statements: DataFrame, *carried: str) -> DataFrame:
+    """Distinct (stmt_id, database, table) each statement reads: named in its text or passed as extra tables.
+
+    ``carried`` are further columns of the statement.
+    """
+    no_names = F.array().cast("array<string>")
+    names = F.concat(F.coalesce(read_names(F.col("sql_text")), no_names), F.coalesce("extra_tables", no_names))
     return (
-        from_text.union(extra)
-        .select("stmt_id", name_parts(F.col("raw")).alias("p"))
-        .select("stmt_id", F.col("p.database").alias("database"), F.col("p.table").alias("table"))
+        statements.select("stmt_id", *carried, F.explode(names).alias("raw"))
+        .select("stmt_id", *carried, name_parts(F.col("raw")).alias("p"))
+        .select("stmt_id", *carried, F.col("p.database").alias("database"), F.col("p.table").alias("table"))
         .distinct()
     )
 
@@ -43,11 +44,11 @@ def mirror_keys(mirrors: DataFrame) -> DataFrame:
                           "table_id").distinct()
 
 
-def statement_reads(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
+def statement_reads(statements: DataFrame, mirrors: DataFrame, *carried: str) -> DataFrame:
     """Distinct (stmt_id, table_id) pairs: a statement reads a mirror whose lake name it names."""
-    names = statement_names(statements).filter(F.col("database").isNotNull() & F.col("table").isNotNull())
+    names = statement_names(statements, *carried).filter(F.col("database").isNotNull() & F.col("table").isNotNull())
     return salted_join(names, mirror_keys(mirrors), ["database", "table"], "inner").select(
-        "stmt_id", "table_id").distinct()
+        "stmt_id", *carried, "table_id").distinct()
 
 
 def mirror_match(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
@@ -62,11 +63,10 @@ def refresh_plan(statements: DataFrame, mirrors: DataFrame, refresh_log: DataFra
     """Per statement, the mirrors it reads that are stale at its own submission time."""
     last = latest_refresh(refresh_log).select("table_id", parse_stamp(F.col("stamp")).alias("refreshed_at"))
     schedules = mirrors.select("table_id", cutoff_offset(F.col("etl_hour"), F.col("etl_minutes")).alias("offset")).distinct()
-    submitted = statements.groupBy("stmt_id").agg(F.min("submitted_at").alias("now"))
     cutoff = cutoff_before(F.col("now"), F.col("offset"))
     # The texts of schedules and stamps are read once for each mirror, not for each statement.
     due = cutoff.isNull() | F.col("refreshed_at").isNull() | ((F.col("now") > cutoff) & (cutoff > F.col("refreshed_at")))
-    reads = statement_reads(statements, mirrors).join(submitted, "stmt_id")
+    reads = statement_reads(statements, mirrors, "submitted_at").withColumnRenamed("submitted_at", "now")
     return (salted_join(reads, schedules.join(last, "table_id", "left"), ["table_id"])
             .where(due).select("stmt_id", "table_id").distinct())
 
@@ -93,26 +93,22 @@ def workload_refresh_plan(statements: DataFrame, mirrors: DataFrame, refresh_log
 
 def unregistered_references(statements: DataFrame, mirrors: DataFrame, view_deps: DataFrame) -> DataFrame:
     """Names statements read that match no mirror and no known view, by reach."""
-    names = statement_names(statements).filter(F.col("database").isNotNull() & F.col("table").isNotNull())
-    views = view_deps.select(F.col("view_db").alias("database"), F.col("view_name").alias("table")).distinct()
-    unknown = (
-        names.join(mirror_keys(mirrors).select("database", "table").distinct(), ["database", "table"], "left_anti")
-        .join(views, ["database", "table"], "left_anti")
-    )
-    who = statements.groupBy("stmt_id").agg(F.min("user_name").alias("user_name"),
-                                            F.min("submitted_at").alias("submitted_at"))
-    return (
-        unknown.join(who, "stmt_id")
+    named = (
+        statement_names(statements, "user_name", "submitted_at")
+        .filter(F.col("database").isNotNull() & F.col("table").isNotNull())
         .groupBy("database", "table").agg(
             F.count_distinct("stmt_id").alias("n_statements"), F.count_distinct("user_name").alias("n_users"),
             F.min("submitted_at").alias("first_seen"))
     )
+    views = view_deps.select(F.col("view_db").alias("database"), F.col("view_name").alias("table"))
+    return (
+        named.join(mirror_keys(mirrors).select("database", "table"), ["database", "table"], "left_anti")
+        .join(views, ["database", "table"], "left_anti")
+    )
 
 
 def _reads_with_users(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
-    who = statements.groupBy("stmt_id").agg(F.min("user_name").alias("user_name"),
-                                            F.min("submitted_at").alias("submitted_at"))
-    return statement_reads(statements, mirrors).join(who, "stmt_id")
+    return statement_reads(statements, mirrors, "user_name", "submitted_at")
 
 
 def mirror_usage(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
@@ -161,8 +157,8 @@ def unused_mirrors(statements: DataFrame, mirrors: DataFrame, view_deps: DataFra
 
     window = statements.filter((F.col("submitted_at") >= now_literal(start))
                                & (F.col("submitted_at") < now_literal(end)))
-    direct = statement_reads(window, mirrors).select("table_id")
-    names = statement_names(window).filter(F.col("database").isNotNull())
+    names = statement_names(window).select("database", "table").distinct()
+    direct = names.join(mirror_keys(mirrors), ["database", "table"]).select("table_id")
     closure = view_dependency_closure(view_deps, mirrors).select(
         F.col("view_db").alias("database"), F.col("view_name").alias("table"), "table_id")
     via_views = names.join(closure, ["database", "table"]).select("table_id")

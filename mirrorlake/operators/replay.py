@@ -31,8 +31,7 @@ from mirrorlake.plans.joins import salted_join
 
 def read_times(statements: DataFrame, mirrors: DataFrame) -> DataFrame:
     """Distinct (table_id, t): a statement submitted at ``t`` reads the mirror id."""
-    submitted = statements.groupBy("stmt_id").agg(F.min("submitted_at").alias("t"))
-    return statement_reads(statements, mirrors).join(submitted, "stmt_id").select("table_id", "t").distinct()
+    return statement_reads(statements, mirrors, "submitted_at").select("table_id", F.col("submitted_at").alias("t")).distinct()
 
 
 def workload_replay(statements: DataFrame, mirrors: DataFrame, refresh_log: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from mirrorlake import schemas
 from mirrorlake.functions.config import config_fingerprint
 from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import schedule_ok
-from mirrorlake.functions.sqlrefs import read_names
+
 from mirrorlake.operators import freshness
 from mirrorlake.sources import lake
 

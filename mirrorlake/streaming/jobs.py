@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mirrorlake import schemas
 from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import DEFAULT_NOW
-from mirrorlake.functions.sqlrefs import read_names_udf
+from mirrorlake.functions.sqlnames import read_names
 from mirrorlake.operators import freshness, runs
 from mirrorlake.operators.reads import mirror_keys
 from mirrorlake.operators.storage import is_data_file
@@ -126,7 +126,7 @@ def statement_reads_stream(spark: SparkSession, mirrors: DataFrame, statements_p
     """
     out, checkpoint = _folders(spark, "statement_reads", statements_path, out, checkpoint)
     st = read_stream(spark, statements_path, schemas.STATEMENTS, max_files)
-    from_text = st.select("stmt_id", "submitted_at", F.explode(read_names_udf(F.col("sql_text"))).alias("raw"))
+    from_text = st.select("stmt_id", "submitted_at", F.explode(read_names(F.col("sql_text"))).alias("raw"))
     extra = st.select("stmt_id", "submitted_at", F.explode("extra_tables").alias("raw"))
     names = (from_text.unionByName(extra)
              .select("stmt_id", F.col("submitted_at").cast("date").alias("day"), name_parts(F.col("raw")).alias("p"))
