@@ -2,50 +2,56 @@
 
 A :class:`Lake` lives under one root folder::
 
-    {root}/registry/connections    append-only connection registry (Parquet)
-    {root}/registry/mirrors        append-only mirror registry
-    {root}/registry/refresh_log    one row per snapshot version written
+    {root}/registry/{name}/v=NNNNNN    versions of the registries: connections, mirrors, refresh_log
     {root}/snapshots/{id}/{db}.{table}/v=NNNNNN   one folder per copy of a source table
-    {root}/catalog/{db}            locations of the lake databases
+    {root}/catalog/{db}                locations of the lake databases
 
-A refresh reads the whole source table, writes it into a new snapshot folder, appends one
+New registry rows are appended to the latest version; a deletion writes the rows that stay as the next
+one.  A refresh reads the whole source table, writes it into a new snapshot folder, appends one
 refresh_log row (the commit: version, stamp, path, row count) and then points the lake name
 ``lake_db.lake_table`` of the session catalog at the new folder.  A served snapshot is never
 overwritten, so readers that opened it keep working and a failed copy leaves it served.
 
+Lake tables carry this root as a property.  A table without it belongs to somebody else: its name is
+refused at registration, and never refreshed, repointed or dropped.
+
 The copy itself is an ordinary distributed Spark job (a partitioned JDBC read when the mirror's
-``read_options`` name a partition column, then a Parquet write); the driver only decides what to
-refresh, from the few registry and log rows of the mirrors a statement names.
+``read_options`` name a partition column, then a Parquet write).  What to refresh is decided for all
+wanted mirrors in one plan over the refresh log; only their few rows reach the driver.
 
 Several mirrors may carry one id.  Each lake name has its own snapshots, and one without any counts
-as never refreshed.  Methods take an id, which must then name one lake table, or a registry row.
+as never refreshed.  Methods take an id or a registry row.
 """
 
 from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mirrorlake import schemas
 from mirrorlake.functions.config import config_fingerprint
-from mirrorlake.functions.identifiers import name_parts
-from mirrorlake.functions.schedule import schedule_ok
-
-from mirrorlake.operators import freshness
+from mirrorlake.functions.schedule import now_literal, previous_cutoff, schedule_ok
+from mirrorlake.functions.stamps import parse_stamp
+from mirrorlake.operators import freshness, reads, registry
+from mirrorlake.plans.lineage import cut
+from mirrorlake.plans.statements import Relation, relations
 from mirrorlake.sources import lake
 
 REGISTRIES = {"connections": schemas.CONNECTIONS, "mirrors": schemas.MIRRORS,
               "refresh_log": schemas.REFRESH_LOG}
 DEFAULT_CONCURRENCY = 3
-# Source counts run at once while registering a batch of mirrors.
-SOURCE_CHECKS_AT_ONCE = 8
+# Calls to sources and to the catalog that run at once.
+CALLS_AT_ONCE = 8
+# Table property that names the lake a table belongs to.
+OWNER = "mirrorlake.root"
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("table_id", T.StringType()), T.StructField("status", T.StringType()),
@@ -58,6 +64,10 @@ class MirrorError(RuntimeError):
     """A mirror could not be refreshed, registered or served."""
 
 
+class DuplicateError(MirrorError):
+    """What should be registered already is."""
+
+
 def as_time(now) -> datetime:
     """A naive UTC datetime from text, a datetime, or None (the current time)."""
     if now is None:
@@ -72,13 +82,23 @@ def stamp_text(t: datetime) -> str:
 
 
 def first_line(exc: Exception) -> str:
-    return (str(exc).strip().splitlines() or [type(exc).__name__])[0]
+    return (str(exc).strip().splitlines() or [type(exc).__name__])[0] or type(exc).__name__
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def side_by_side(function: Callable, items: Iterable, at_once: int = CALLS_AT_ONCE) -> list:
+    """``function`` of every item, in threads: each starts its own Spark jobs or catalog calls."""
+    with ThreadPoolExecutor(max_workers=max(1, at_once)) as pool:
+        return list(pool.map(function, items))
+
+
 class Lake:
     """The registries, snapshots and lake names under ``root``.
 
@@ -106,12 +126,11 @@ class Lake:
     def registry_path(self, name: str) -> str:
         return f"{self.root}/registry/{name}"
 
-    def _exists(self, path: str) -> bool:
-        fs, p, _ = lake._fs(self.spark, path)
-        return fs.exists(p)
-
     def registry(self, name: str) -> DataFrame:
-        return self.spark.read.schema(REGISTRIES[name]).parquet(self.registry_path(name))
+        found = lake.read_current(self.spark, self.registry_path(name), REGISTRIES[name])
+        if found is None:
+            raise MirrorError(f"there is no {name} registry under {self.root}; call setup() first")
+        return found
 
     @property
     def connections(self) -> DataFrame:
@@ -132,24 +151,27 @@ class Lake:
         Returns (registry, n_rows, n_columns) after setup.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.registry_db)} "
-                       f"LOCATION '{self.root}/catalog/{self.registry_db}'")
+                       f"LOCATION {_text(f'{self.root}/catalog/{self.registry_db}')}")
         for name, schema in REGISTRIES.items():
-            path = self.registry_path(name)
             with self._lock:
-                if not self._exists(path):
+                if lake.current_version(self.spark, self.registry_path(name)) is None:
                     seed = (existing or {}).get(name)
-                    rows = (seed.select(*schema.fieldNames()) if seed is not None
-                            else self.spark.createDataFrame([], schema))
-                    rows.write.mode("errorifexists").parquet(path)
-                full = f"{_quote(self.registry_db)}.{_quote(name)}"
-                if not self.spark.catalog.tableExists(f"{self.registry_db}.{name}"):
-                    self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
+                    self._replace(name, self.spark.createDataFrame([], schema) if seed is None else seed)
+                self._serve(self.registry_db, name, self._current_folder(name))
         counts = [(name, self.registry(name).count(), len(schema)) for name, schema in REGISTRIES.items()]
         return self.spark.createDataFrame(counts, "registry string, n_rows long, n_columns int")
 
+    def _current_folder(self, name: str) -> str:
+        folder = self.registry_path(name)
+        return lake.version_path(folder, lake.current_version(self.spark, folder))
+
     def _append(self, name: str, rows: DataFrame) -> None:
         with self._lock:
-            rows.select(*REGISTRIES[name].fieldNames()).write.mode("append").parquet(self.registry_path(name))
+            rows.select(*REGISTRIES[name].fieldNames()).write.mode("append").parquet(self._current_folder(name))
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the next version of a registry; readers switch to it at once."""
+        lake.write_version(rows.select(*REGISTRIES[name].fieldNames()), self.registry_path(name))
 
     # -- registration -----------------------------------------------------------------------
 
@@ -160,112 +182,134 @@ class Lake:
         probe query answered and one row was appended, 'invalid' otherwise.  The saved id is
         derived from the fingerprint, so equal configurations get equal ids in every run.
         """
-        fields = schemas.CONNECTIONS.fieldNames()
-        with_fp = payloads.withColumn("fingerprint", config_fingerprint())
-        known = self.connections.select(config_fingerprint().alias("fingerprint")).distinct()
-        batch = (with_fp.groupBy("fingerprint").agg(
-            F.count(F.lit(1)).alias("n_payloads"),
-            F.min_by(F.struct(*[c for c in fields if c != "conn_id"]), "conn_id").alias("cfg"))
+        fields = [c for c in schemas.CONNECTIONS.fieldNames() if c != "conn_id"]
+        known = self.connections.select(config_fingerprint().alias("fingerprint"), F.lit(True).alias("known")).distinct()
+        batch = cut(
+            payloads.withColumn("fingerprint", config_fingerprint()).groupBy("fingerprint")
+            .agg(F.count(F.lit(1)).alias("n_payloads"), F.min_by(F.struct(*fields), "conn_id").alias("config"))
             .withColumn("conn_id", F.concat(F.lit("conn-"), F.substring("fingerprint", 1, 20)))
-            .join(known.withColumn("duplicate", F.lit(True)), "fingerprint", "left"))
-        # The connection registry is a short list of configurations, so probing is a driver loop.
-        outcomes, accepted = [], []
-        for row in batch.collect():
-            if row["duplicate"]:
-                status = "duplicate"
-            else:
-                conn = {"conn_id": row["conn_id"], **row["cfg"].asDict()}
-                try:
-                    self.source_for(conn).probe()
-                    status = "registered"
-                    accepted.append(conn)
-                except Exception:
-                    status = "invalid"
-            outcomes.append((row["fingerprint"], row["n_payloads"], row["conn_id"], status))
-        if accepted:
-            self._append("connections", self.spark.createDataFrame(
-                [tuple(c[f] for f in fields) for c in accepted], schemas.CONNECTIONS))
-        return self.spark.createDataFrame(
-            outcomes, "fingerprint string, n_payloads long, conn_id string, status string")
+            .join(known, "fingerprint", "left"))
+
+        def answers(conn: dict) -> tuple[str, bool]:
+            try:
+                self.source_for(conn).probe()
+                return conn["conn_id"], True
+            except Exception:
+                return conn["conn_id"], False
+
+        new = batch.where("known IS NULL").select("conn_id", "config.*")
+        answered = self.spark.createDataFrame(side_by_side(answers, (r.asDict() for r in new.toLocalIterator())),
+                                              "conn_id string, answered boolean")
+        self._append("connections", new.join(answered.where("answered"), "conn_id", "left_semi"))
+        status = F.when(F.col("known"), "duplicate").when(F.col("answered"), "registered").otherwise("invalid")
+        return batch.join(answered, "conn_id", "left").select("fingerprint", "n_payloads", "conn_id", status.alias("status"))
+
+    def register_connection(self, **payload) -> str:
+        """Register one connection and return its id; raises :class:`DuplicateError` or :class:`MirrorError`."""
+        row = tuple(payload.get(c) for c in schemas.CONNECTIONS.fieldNames())
+        found = self.register_connections(self.spark.createDataFrame([row], schemas.CONNECTIONS)).first()
+        if found["status"] == "duplicate":
+            raise DuplicateError(f"this configuration is registered as {found['conn_id']}")
+        if found["status"] == "invalid":
+            raise MirrorError("the connection does not answer its probe query")
+        return found["conn_id"]
 
     def register_mirrors(self, payloads: DataFrame) -> DataFrame:
         """Register mirror payloads and report per distinct (source_table, lake_db, lake_table).
 
-        Refused: 'orphan' (no payload names a registered connection), 'bad_schedule' (cutoff
-        fields are not 0-23 / 0-59 as one or two digits), 'name_taken' (the lake name, compared
-        case-insensitively, went to a triple registered earlier or in this batch first).  The
-        rest are counted at the source ('unreachable' when that fails), get an empty clone of
-        the source schema as version 0, and are appended to the registry.
+        Refused: 'duplicate' (the registry has this triple), 'orphan' (no payload names a registered
+        connection), 'bad_schedule' (cutoff fields are not 0-23 / 0-59 as one or two digits),
+        'unreachable' (the source cannot be counted) and 'name_taken' (the lake name, compared
+        case-insensitively, belongs to a registered mirror, to one of this batch that comes first by
+        its triple, or to a table that is no mirror).  The rest get an empty clone of the source
+        schema as version 0, and are appended to the registry.
         """
         key = ["source_table", "lake_db", "lake_table"]
-        conn_ids = self.connections.select(F.col("conn_id").alias("_cid")).distinct()
-        first = (payloads.join(conn_ids, F.col("conn_id") == F.col("_cid"), "left")
-                 .withColumn("_found", F.col("_cid").isNotNull())
+        conn_ids = self.connections.select("conn_id", F.lit(True).alias("known")).distinct()
+        first = (payloads.join(conn_ids, "conn_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
                  .groupBy(*key).agg(
-                     F.count(F.lit(1)).alias("n_payloads"), F.max("_found").alias("conn_found"),
-                     F.min_by(F.struct(*schemas.MIRRORS.fieldNames()),
-                              F.struct(F.col("_found").cast("int") * -1, "table_id")).alias("row"))
+                     F.count(F.lit(1)).alias("n_payloads"), F.max("known").alias("conn_found"),
+                     F.min_by(F.struct(*schemas.MIRRORS.fieldNames()), F.struct(~F.col("known"), "table_id")).alias("row"))
                  .withColumn("schedule_ok", schedule_ok(F.col("row.etl_hour"), F.col("row.etl_minutes"))))
-        lname = F.struct(F.lower("lake_db"), F.lower("lake_table"))
-        shared = first.groupBy(lname.alias("_ln")).agg(F.count(F.lit(1)).alias("_n"))
-        taken = self.mirrors.select(lname.alias("_ln")).distinct().withColumn("_taken", F.lit(True))
-        candidates = (first.join(shared, lname == F.col("_ln")).drop("_ln")
-                      .withColumn("lake_name_shared", F.col("_n") > 1).drop("_n")
-                      .join(taken, lname == F.col("_ln"), "left").drop("_ln"))
-        decided, to_check, claimed = [], [], set()
-        for r in candidates.orderBy(*key).toLocalIterator():
-            name = (r["lake_db"].lower(), r["lake_table"].lower())
-            if not r["conn_found"]:
-                status = "orphan"
-            elif not r["schedule_ok"]:
-                status = "bad_schedule"
-            elif r["_taken"] or name in claimed:
-                status = "name_taken"
-            else:
-                claimed.add(name)
-                status = None
-                to_check.append(r["row"].asDict())
-            decided.append((r, status))
-        # Each source is counted once; the counts run side by side, each an ordinary Spark job.
+        first = first.select("*", F.lower("lake_db").alias("_db"), F.lower("lake_table").alias("_table"),
+                             F.col("row.conn_id").alias("conn_id"))
+        registered = self.mirrors.select(*key, F.lit(True).alias("duplicate")).distinct()
+        taken = self.mirrors.select(F.lower("lake_db").alias("_db"), F.lower("lake_table").alias("_table"), F.lit(True).alias("taken")).distinct()
+        candidates = cut(first.join(registered, key, "left").join(taken, ["_db", "_table"], "left"))
+        wanted = candidates.where("conn_found AND schedule_ok AND duplicate IS NULL AND taken IS NULL")
         sources = self._sources()
 
-        def answers(mirror):
+        def answers(row) -> tuple[str, str, bool]:
             try:
-                sources[mirror["conn_id"]].read(mirror["source_table"], mirror["read_options"]).count()
-                return True
+                sources[row["conn_id"]].read(row["source_table"], row["read_options"]).count()
+                return row["conn_id"], row["source_table"], True
             except Exception:
-                return False
-
-        with ThreadPoolExecutor(max_workers=SOURCE_CHECKS_AT_ONCE) as pool:
-            keys = [(m["table_id"], m["source_table"], m["lake_db"], m["lake_table"]) for m in to_check]
-            answered = dict(zip(keys, pool.map(answers, to_check)))
-        outcomes, accepted = [], []
-        for r, status in decided:
-            if status is None:
-                mirror = r["row"].asDict()
-                ok = answered[(mirror["table_id"], mirror["source_table"], mirror["lake_db"], mirror["lake_table"])]
-                status = "registered" if ok else "unreachable"
-                if ok:
-                    accepted.append(mirror)
-            outcomes.append((r["source_table"], r["lake_db"], r["lake_table"], r["n_payloads"],
-                             bool(r["conn_found"]), bool(r["schedule_ok"]), bool(r["lake_name_shared"]), status))
-        if accepted:
-            self._append("mirrors", self.spark.createDataFrame(
-                [tuple(m[f] for f in schemas.MIRRORS.fieldNames()) for m in accepted], schemas.MIRRORS))
-            for m in accepted:
-                self.clone_schema(m)
-        return self.spark.createDataFrame(outcomes, (
-            "source_table string, lake_db string, lake_table string, n_payloads long, "
-            "conn_found boolean, schedule_ok boolean, lake_name_shared boolean, status string"))
+                return row["conn_id"], row["source_table"], False
+
+        to_count = wanted.groupBy("conn_id", "source_table").agg(F.first("row.read_options").alias("read_options"))
+        answered = self.spark.createDataFrame(side_by_side(answers, to_count.toLocalIterator()),
+                                              "conn_id string, source_table string, answered boolean")
+        same_name = Window.partitionBy("_db", "_table")
+        earlier = same_name.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+        may_claim = F.coalesce("answered", F.lit(False)) & F.col("duplicate").isNull() & F.col("taken").isNull() & F.col("schedule_ok")
+        decided = cut(
+            candidates.join(answered, ["conn_id", "source_table"], "left")
+            .withColumn("lake_name_shared", F.count(F.lit(1)).over(same_name) > 1)
+            .withColumn("claimed", F.coalesce(F.max(may_claim).over(earlier), F.lit(False)))
+            .withColumn("status", F.when(F.col("duplicate"), "duplicate").when(~F.col("conn_found"), "orphan")
+                        .when(~F.col("schedule_ok"), "bad_schedule").when(F.col("taken") | F.col("claimed"), "name_taken")
+                        .when(F.col("answered"), "registered").otherwise("unreachable")))
+        accepted = decided.where("status = 'registered'")
+
+        def clone(row) -> tuple | None:
+            m = row["row"].asDict()
+            try:
+                return self._clone(m, sources[m["conn_id"]]), (m["source_table"], m["lake_db"], m["lake_table"], True)
+            except MirrorError:
+                return None, (m["source_table"], m["lake_db"], m["lake_table"], False)
+
+        clones = side_by_side(clone, accepted.select("row").toLocalIterator())
+        made = self.spark.createDataFrame([c for _, c in clones], "source_table string, lake_db string, lake_table string, made boolean")
+        self._append("refresh_log", self.spark.createDataFrame([row for row, _ in clones if row], schemas.REFRESH_LOG))
+        self._append("mirrors", accepted.join(made.where("made"), key, "left_semi").select("row.*"))
+        return decided.join(made, key, "left").select(
+            *key, "n_payloads", "conn_found", "schedule_ok", "lake_name_shared",
+            F.when(~F.col("made"), "name_taken").otherwise(F.col("status")).alias("status"))
+
+    def register_mirror(self, **payload) -> None:
+        """Register one mirror; raises :class:`DuplicateError`, or :class:`MirrorError` with what was refused."""
+        row = tuple(payload.get(c) for c in schemas.MIRRORS.fieldNames())
+        status = self.register_mirrors(self.spark.createDataFrame([row], schemas.MIRRORS)).first()["status"]
+        if status == "duplicate":
+            raise DuplicateError(f"{payload['source_table']} is registered as {payload['lake_db']}.{payload['lake_table']}")
+        if status != "registered":
+            raise MirrorError(f"mirror {payload['lake_db']}.{payload['lake_table']} was refused: {status}")
+
+    def delete_mirrors(self, ids: DataFrame | list[str]) -> None:
+        """Remove every registry row that carries one of ``ids``; lake tables and refresh history stay."""
+        if not isinstance(ids, DataFrame):
+            ids = self.spark.createDataFrame([(i,) for i in ids], "table_id string")
+        with self._lock:
+            self._replace("mirrors", registry.surviving_rows(self.mirrors, ids))
+            self._serve(self.registry_db, "mirrors", self._current_folder("mirrors"))
 
     # -- lookups ----------------------------------------------------------------------------
 
-    def mirrors_of(self, table_id: str) -> list[dict]:
-        """One registry row for each lake table that carries ``table_id``; an unknown id raises."""
-        rows = self.mirrors.where(F.col("table_id") == table_id).orderBy("lake_db", "lake_table", "source_table").collect()
-        if not rows:
-            raise MirrorError(f"no mirror is registered under id {table_id!r}")
-        return list({(r["lake_db"], r["lake_table"]): r.asDict() for r in reversed(rows)}.values())[::-1]
+    def mirrors_of(self, *ids: str) -> list[dict]:
+        """One registry row for each lake table that carries one of ``ids``; unknown ids raise."""
+        rows = self._by_name(self.mirrors.where(F.col("table_id").isin(*ids)))
+        missing = sorted(set(ids) - {r["table_id"] for r in rows})
+        if missing:
+            raise MirrorError(f"no mirror is registered under id {', '.join(map(repr, missing))}")
+        return rows
+
+    @staticmethod
+    def _by_name(mirrors: DataFrame) -> list[dict]:
+        """The first row of each lake name."""
+        found = {}
+        for r in mirrors.orderBy("lake_db", "lake_table", "table_id", "source_table").collect():
+            found.setdefault((r["lake_db"].lower(), r["lake_table"].lower()), r.asDict())
+        return list(found.values())
 
     def mirror(self, key: str | dict) -> dict:
         """The registry row of an id; a row is returned as it is."""
@@ -276,39 +320,45 @@ class Lake:
             raise MirrorError(f"id {key!r} names {len(found)} lake tables; pass the registry row of one")
         return found[0]
 
-    def _connection(self, conn_id: str) -> dict:
-        rows = self.connections.filter(F.col("conn_id") == conn_id).limit(1).collect()
-        if not rows:
-            raise MirrorError(f"connection {conn_id!r} is not registered")
-        return rows[0].asDict()
-
     def _sources(self) -> dict:
         """The source of every registered connection id (the registry is a short list)."""
-        out = {}
-        for row in self.connections.dropDuplicates(["conn_id"]).collect():
-            out[row["conn_id"]] = self.source_for(row.asDict())
-        return out
-
-    def _source_df(self, mirror: dict) -> DataFrame:
-        source = self.source_for(self._connection(mirror["conn_id"]))
-        return source.read(mirror["source_table"], mirror["read_options"])
+        return {row["conn_id"]: self.source_for(row.asDict()) for row in self.connections.dropDuplicates(["conn_id"]).collect()}
 
-    def log_rows(self, key: str | dict) -> DataFrame:
-        """The refresh log of one mirror; where mirrors share its id, the rows of its own snapshots."""
+    def source_rows(self, key: str | dict) -> DataFrame:
+        """The source table of a mirror as it is now."""
         m = self.mirror(key)
-        rows = self.refresh_log.where(F.col("table_id") == m["table_id"])
-        if len(self.mirrors_of(m["table_id"])) > 1:
-            rows = rows.where(F.col("path").startswith(self.snapshot_folder(m) + "/"))
-        return rows
+        rows = self.connections.where(F.col("conn_id") == m["conn_id"]).limit(1).collect()
+        if not rows:
+            raise MirrorError(f"connection {m['conn_id']!r} is not registered")
+        return self.source_for(rows[0].asDict()).read(m["source_table"], m["read_options"])
 
-    def served(self, key: str | dict) -> Row | None:
-        rows = freshness.served_snapshots(self.log_rows(key)).collect()
-        return rows[0] if rows else None
+    def snapshots(self, mirrors: list[dict]) -> DataFrame:
+        """The refresh log of each mirror, with its place ``n`` in the list.
 
-    def is_stale(self, key: str | dict, now) -> bool:
-        m = self.mirror(key)
-        row = self.spark.createDataFrame([tuple(m[f] for f in schemas.MIRRORS.fieldNames())], schemas.MIRRORS)
-        return freshness.staleness(row, self.log_rows(m), stamp_text(as_time(now))).first()["stale"]
+        Where lake tables share an id, each has the rows of its own snapshots.
+        """
+        wanted = self.spark.createDataFrame([(n, m["table_id"], self.snapshot_folder(m) + "/") for n, m in enumerate(mirrors)],
+                                            "n int, table_id string, folder string")
+        ids = sorted({m["table_id"] for m in mirrors})
+        shared = (self.mirrors.where(F.col("table_id").isin(*ids)).groupBy("table_id")
+                  .agg((F.count_distinct(F.lower("lake_db"), F.lower("lake_table")) > 1).alias("shared")))
+        return (self.refresh_log.where(F.col("table_id").isin(*ids)).join(F.broadcast(wanted), "table_id").join(F.broadcast(shared), "table_id", "left")
+                .where(~F.coalesce("shared", F.lit(False)) | F.col("path").startswith(F.col("folder"))).drop("folder", "shared"))
+
+    def states(self, mirrors: list[dict], now=None) -> list[dict]:
+        """What is served of each mirror, and whether it is ``stale`` at ``now``, decided in one plan."""
+        if not mirrors:
+            return []
+        at = now_literal(stamp_text(as_time(now)))
+        stamped, written = (F.when(F.col(c).isNotNull(), F.col("version")) for c in ("stamp", "path"))
+        logged = self.snapshots(mirrors).groupBy("n").agg(
+            F.max("version").alias("last"), F.max_by("stamp", stamped).alias("last_stamp"),
+            F.max_by(F.struct("version", "path", "stamp", "n_rows"), written).alias("served"))
+        schedules = self.spark.createDataFrame([(n, m["etl_hour"], m["etl_minutes"]) for n, m in enumerate(mirrors)],
+                                               "n int, etl_hour string, etl_minutes string")
+        reason = freshness.reason_expr(previous_cutoff(at, F.col("etl_hour"), F.col("etl_minutes")), F.col("last_stamp"), at)
+        found = schedules.join(logged, "n", "left").select("n", "last", "served.*", (reason != "fresh").alias("stale"))
+        return [r.asDict() for r in found.orderBy("n").collect()]
 
     # -- lake names -------------------------------------------------------------------------
 
@@ -318,50 +368,58 @@ class Lake:
         root = (m["lake_location"] or "").strip().rstrip("/") or f"{self.root}/snapshots"
         return f"{root}/{quote(m['table_id'], safe='')}/{quote(m['lake_db'], safe='')}.{quote(m['lake_table'], safe='')}"
 
-    def _point(self, lake_db: str, lake_table: str, path: str) -> None:
+    def _owns(self, full: str) -> bool | None:
+        """Whether the table is this lake's own; None if there is none."""
+        if not self.spark.catalog.tableExists(full):
+            return None
+        return (OWNER, self.root) in {tuple(r) for r in self.spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+
+    def check_name(self, lake_db: str, lake_table: str) -> bool:
+        """Whether the lake name serves a table of this lake; raises when it is somebody else's."""
+        owned = self._owns(f"{_quote(lake_db)}.{_quote(lake_table)}")
+        if owned is False:
+            raise MirrorError(f"{lake_db}.{lake_table} is a table that this lake does not own")
+        return bool(owned)
+
+    def _serve(self, lake_db: str, lake_table: str, path: str) -> None:
         """Serve ``path`` under ``lake_db.lake_table`` with the columns it has.
 
         Only the catalog entry is replaced.  Files stay, so readers of the old snapshot go on.
         """
         full = f"{_quote(lake_db)}.{_quote(lake_table)}"
         with self._lock:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(lake_db)} "
-                           f"LOCATION '{self.root}/catalog/{lake_db}'")
-            if self.spark.catalog.tableExists(full):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(lake_db)} LOCATION {_text(f'{self.root}/catalog/{lake_db}')}")
+            if self.check_name(lake_db, lake_table):
                 if self.spark.table(full).schema == self.spark.read.parquet(path).schema:
-                    self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+                    self.spark.sql(f"ALTER TABLE {full} SET LOCATION {_text(path)}")
                     self.spark.sql(f"REFRESH TABLE {full}")
                     return
                 self.spark.sql(f"DROP TABLE {full}")
-            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-
-    def _location(self, lake_db: str, lake_table: str) -> str | None:
-        if not self.spark.catalog.tableExists(f"{_quote(lake_db)}.{_quote(lake_table)}"):
-            return None
-        rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(lake_db)}.{_quote(lake_table)}")
-                .filter("col_name = 'Location'").collect())
-        return rows[0]["data_type"] if rows else ""
+            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION {_text(path)} TBLPROPERTIES ({_text(OWNER)} = {_text(self.root)})")
 
     # -- copies -----------------------------------------------------------------------------
 
+    def _clone(self, m: dict, source) -> tuple | None:
+        """Create the empty lake table of a mirror and return its log row; None if the lake has the table."""
+        if self.check_name(m["lake_db"], m["lake_table"]):
+            return None
+        path = lake.version_path(self.snapshot_folder(m), 0)
+        if not lake.is_committed(self.spark, path):
+            source.read(m["source_table"], m["read_options"]).limit(0).write.mode("overwrite").parquet(path)
+        self._serve(m["lake_db"], m["lake_table"], path)
+        return m["table_id"], 0, as_time(None), "CREATE TABLE AS SELECT", None, path, 0
+
     def clone_schema(self, key: str | dict) -> DataFrame:
         """Create the empty lake table of a mirror with its source's columns, as version 0.
 
-        A lake name already serving a snapshot of this mirror is adopted and nothing is written;
-        a name serving anything else is refused.  Returns (position, column_name, data_type,
-        n_rows) of the served table.
+        A lake table left by a former mirror of that name is adopted and nothing is written; a table
+        that this lake does not own is refused.  Returns (position, column_name, data_type, n_rows)
+        of the served table.
         """
         m = self.mirror(key)
-        folder = self.snapshot_folder(m)
-        location = self._location(m["lake_db"], m["lake_table"])
-        if location is not None and folder.rpartition(":")[2] != location.rpartition(":")[2].rpartition("/")[0]:
-            raise MirrorError(f"lake name {m['lake_db']}.{m['lake_table']} is used by another table")
-        if location is None:
-            path = lake.version_path(folder, 0)
-            self._source_df(m).limit(0).write.mode("errorifexists").parquet(path)
-            self._append("refresh_log", self.spark.createDataFrame(
-                [(m["table_id"], 0, as_time(None), "CREATE TABLE AS SELECT", None, path, 0)], schemas.REFRESH_LOG))
-            self._point(m["lake_db"], m["lake_table"], path)
+        row = self._clone(m, self._sources()[m["conn_id"]])
+        if row:
+            self._append("refresh_log", self.spark.createDataFrame([row], schemas.REFRESH_LOG))
         served = self.spark.table(f"{_quote(m['lake_db'])}.{_quote(m['lake_table'])}")
         n_rows = served.count()
         cols = [(i + 1, f.name, f.dataType.simpleString().upper(), n_rows)
@@ -371,138 +429,195 @@ class Lake:
     def refresh(self, key: str | dict, now=None) -> dict:
         """Copy the mirror's whole source into a new snapshot, log it and serve it."""
         m = self.mirror(key)
-        table_id, start = m["table_id"], as_time(now)
-        source = self._source_df(m)
-        folder = self.snapshot_folder(m)
-        with self._lock:
-            logged = self.log_rows(m).agg(F.max("version")).first()[0]
-            taken = lake.list_versions(self.spark, folder, committed=False)
-            version = max([-1 if logged is None else logged] + taken) + 1
-            version = max(version, 1)
-            path = lake.version_path(folder, version)
+        return self._copy(m, self.states([m], now)[0]["last"], now)
+
+    def _copy(self, m: dict, last: int | None, now) -> dict:
+        start = stamp_text(as_time(now))
+        self.check_name(m["lake_db"], m["lake_table"])
+        source, folder = self.source_rows(m), self.snapshot_folder(m)
+        version = max([0 if last is None else last, *lake.list_versions(self.spark, folder, committed=False)]) + 1
+        path = lake.version_path(folder, version)
         source.write.mode("errorifexists").parquet(path)
         n_rows = self.spark.read.parquet(path).count()
-        row = (table_id, version, as_time(None), "WRITE", stamp_text(start), path, n_rows)
+        row = (m["table_id"], version, as_time(None), "WRITE", start, path, n_rows)
         self._append("refresh_log", self.spark.createDataFrame([row], schemas.REFRESH_LOG))
-        self._point(m["lake_db"], m["lake_table"], path)
-        return {"table_id": table_id, "version": version, "n_rows": n_rows, "stamp": stamp_text(start), "path": path}
+        self._serve(m["lake_db"], m["lake_table"], path)
+        return {"table_id": m["table_id"], "version": version, "n_rows": n_rows, "stamp": start, "path": path}
 
     def refresh_if_stale(self, key: str | dict, now=None) -> dict:
-        """Refresh one mirror when it is stale at ``now``: status refreshed, skipped or failed.
-
-        One caller at a time copies a mirror; those that waited find it fresh and skip.
-        """
-        m, error = self.mirror(key), None
-        with self._copying[m["lake_db"].lower(), m["lake_table"].lower()]:
-            status = "refreshed" if self.is_stale(m, now) else "skipped"
-            if status == "refreshed":
+        """Refresh one mirror when it is stale at ``now``: status refreshed, skipped or failed."""
+        return self._refresh_stale([self.mirror(key)], now, 1)[0]
+
+    def _refresh_stale(self, mirrors: list[dict], now, concurrency: int) -> list[dict]:
+        def outcome(m: dict, state: dict) -> dict:
+            if not state["stale"]:
+                return {"table_id": m["table_id"], "status": "skipped", **{c: state[c] for c in ("version", "n_rows", "stamp")}, "error": None}
+            # One caller at a time copies a mirror; those that waited find it fresh.
+            with self._copying[m["lake_db"].lower(), m["lake_table"].lower()]:
+                state = self.states([m], now)[0]
+                if not state["stale"]:
+                    return outcome(m, state)
                 try:
-                    self.refresh(m, now)
+                    return {"status": "refreshed", "error": None, **self._copy(m, state["last"], now)}
                 except Exception as exc:
-                    status, error = "failed", first_line(exc)
-            served = self.served(m)
-        return {"table_id": m["table_id"], "status": status,
-                "version": None if served is None else served["version"],
-                "n_rows": None if served is None else served["n_rows"],
-                "stamp": None if served is None else served["stamp"], "error": error}
+                    return {"table_id": m["table_id"], "status": "failed", **{c: state[c] for c in ("version", "n_rows", "stamp")}, "error": first_line(exc)}
+
+        return side_by_side(lambda pair: outcome(*pair), zip(mirrors, self.states(mirrors, now)), concurrency)
 
     def refresh_many(self, keys, now=None, concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
         """Refresh each distinct mirror if stale, at most ``concurrency`` copies at once.
 
-        An id stands for every mirror that carries it.  An unknown id is reported as failed.
+        An id stands for every mirror that carries it, each with its own row.  An unknown id is
+        reported as failed.
         """
-        wanted, outcomes = {}, []
-        for key in keys:
-            try:
-                for m in [key] if isinstance(key, dict) else self.mirrors_of(key):
-                    wanted.setdefault((m["lake_db"].lower(), m["lake_table"].lower()), m)
-            except MirrorError as exc:
-                outcomes.append({"table_id": key, "status": "failed", "version": None, "n_rows": None, "stamp": None, "error": str(exc)})
-        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            outcomes += pool.map(lambda m: self.refresh_if_stale(m, now), wanted.values())
-        return self.spark.createDataFrame([tuple(o[f] for f in OUTCOME_SCHEMA.fieldNames()) for o in outcomes],
-                                          OUTCOME_SCHEMA)
+        ids, rows = {k for k in keys if not isinstance(k, dict)}, [k for k in keys if isinstance(k, dict)]
+        known = self._by_name(self.mirrors.where(F.col("table_id").isin(*ids))) if ids else []
+        wanted = {(m["lake_db"].lower(), m["lake_table"].lower()): m for m in known + rows}
+        outcomes = self._refresh_stale(list(wanted.values()), now, concurrency)
+        outcomes += [{"table_id": i, "status": "failed", "error": f"no mirror is registered under id {i!r}"}
+                     for i in sorted(ids - {m["table_id"] for m in known})]
+        return self.spark.createDataFrame([tuple(o.get(f) for f in OUTCOME_SCHEMA.fieldNames()) for o in outcomes], OUTCOME_SCHEMA)
+
+    def refresh_workload(self, statements: DataFrame, start=None, end=None, now=None) -> DataFrame:
+        """Refresh once each stale mirror that logged statements of a time window read."""
+        plan = reads.workload_refresh_plan(statements, self.mirrors, self.refresh_log, start, end, stamp_text(as_time(now)))
+        return self.refresh_many([r["table_id"] for r in plan.select("table_id").toLocalIterator()], now)
 
     # -- read-through SQL -------------------------------------------------------------------
 
-    def mirrors_read(self, sql_text: str) -> list[dict]:
-        """Registry rows of the mirrors a statement reads, one for each lake name."""
-        names = read_names(sql_text)
-        if not names:
-            return []
-        wanted = self.spark.createDataFrame([(n,) for n in names], "name string").select(name_parts(F.col("name")).alias("p"))
-        wanted = wanted.select(F.col("p.database").alias("lake_db"), F.col("p.table").alias("lake_table")).distinct()
-        rows = self.mirrors.join(F.broadcast(wanted), ["lake_db", "lake_table"]).orderBy("lake_db", "lake_table", "table_id").collect()
-        return list({(r["lake_db"], r["lake_table"]): r.asDict() for r in reversed(rows)}.values())[::-1]
-
-    def sql(self, sql_text: str, now=None, allow_stale: bool = False,
-            concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
+    def _lake_name(self, parts: tuple[str, ...]) -> tuple[str, str] | None:
+        """The database and table that Spark resolves a name to; None for views of the session and other catalogs."""
+        catalog = self.spark.catalog
+        if len(parts) == 1:
+            try:
+                return None if catalog.getTable(_quote(parts[0])).isTemporary else (catalog.currentDatabase(), parts[0])
+            except Exception:  # there is no such table yet
+                return catalog.currentDatabase(), parts[0]
+        if len(parts) == 3 and parts[0].lower() != catalog.currentCatalog().lower():
+            return None
+        return (parts[-2], parts[-1]) if len(parts) < 4 else None
+
+    def _mirrors_named(self, names: Iterable[tuple[str, ...]]) -> dict[tuple[str, ...], dict]:
+        """The mirror behind each name that has one, by the session's rule for upper and lower case."""
+        exact = self.spark.conf.get("spark.sql.caseSensitive") == "true"
+        folded = (lambda pair: pair) if exact else (lambda pair: (pair[0].lower(), pair[1].lower()))
+        places = {parts: folded(place) for parts in set(names) if (place := self._lake_name(parts))}
+        if not places:
+            return {}
+        column = F.col if exact else F.lower
+        wanted = self.spark.createDataFrame(sorted(set(places.values())), "_db string, _table string")
+        rows = self._by_name(self.mirrors.join(F.broadcast(wanted), (column("lake_db") == F.col("_db")) & (column("lake_table") == F.col("_table")), "left_semi"))
+        found = {folded((m["lake_db"], m["lake_table"])): m for m in rows}
+        return {parts: found[place] for parts, place in places.items() if place in found}
+
+    def sql(self, sql_text: str, now=None, allow_stale: bool = False, concurrency: int = DEFAULT_CONCURRENCY,
+            extra_tables: Iterable[str] = ()) -> DataFrame:
         """Refresh the stale mirrors ``sql_text`` reads, then run it unchanged.
 
+        Views are not opened: pass the mirrors behind them as ``extra_tables``, written ``db.table``.
         Raises :class:`MirrorError` when a refresh fails, unless ``allow_stale`` is set, in which
         case the statement reads the snapshot still served.
         """
-        outcomes = self.refresh_many(self.mirrors_read(sql_text), now, concurrency).collect()
-        failed = [o for o in outcomes if o["status"] == "failed"]
+        names = [r.parts for r in relations(self.spark, sql_text)] + [tuple(t.replace("`", "").split(".")) for t in extra_tables]
+        stale = self._refresh_stale(list(self._mirrors_named(names).values()), now, concurrency)
+        failed = [o for o in stale if o["status"] == "failed"]
         if failed and not allow_stale:
             raise MirrorError("refresh failed for " + ", ".join(f"{o['table_id']}: {o['error']}" for o in failed))
         return self.spark.sql(sql_text)
 
-    # -- recovery ---------------------------------------------------------------------------
+    def sql_as_of(self, sql_text: str, at) -> DataFrame:
+        """Run ``sql_text`` over the mirrors as they stood at ``at``: each at its latest refresh stamped until then.
 
-    def recover(self) -> DataFrame:
-        """Re-create every registered lake name from the refresh log alone.
+        Refreshes nothing, reads no source and leaves the lake names alone: the statement is bound to
+        the snapshot folders.  A mirror not refreshed by then raises.  Other tables are read as they are.
+        """
+        read = relations(self.spark, sql_text)
+        named = self._mirrors_named(r.parts for r in read)
+        mirrors = list(named.values())
+        paths = {}
+        if mirrors:
+            stamp = parse_stamp(F.col("stamp"))
+            then = self.snapshots(mirrors).where(F.col("path").isNotNull() & (stamp <= now_literal(as_time(at))))
+            paths = {r["n"]: r["path"] for r in then.groupBy("n").agg(F.max_by("path", F.struct(stamp, "version")).alias("path")).collect()}
+        missing = [f"{m['lake_db']}.{m['lake_table']}" for n, m in enumerate(mirrors) if n not in paths]
+        if missing:
+            raise MirrorError(f"not refreshed by {at}: {', '.join(missing)}")
+        by_name = {parts: paths[n] for n, parts in enumerate(named)}
+        return self.spark.sql(bound(sql_text, [(r, by_name[r.parts]) for r in read if r.parts in by_name]))
+
+    # -- upkeep -----------------------------------------------------------------------------
+
+    def recover(self, mirrors: DataFrame | None = None, refresh_log: DataFrame | None = None) -> DataFrame:
+        """Re-create every registered lake name from the refresh log alone; no source is read.
 
         Returns the plan: per registered id the served version, path, stamp and row count.  A lake
         name whose snapshot folder is gone is left out.
         """
-        plan = freshness.session_recover_plan(self.mirrors, self.refresh_log)
-        for r in self.mirrors.dropDuplicates(["table_id", "lake_db", "lake_table"]).toLocalIterator():
-            served = self.served(r.asDict())
-            if served is not None and served["path"] and self._exists(served["path"]):
-                self._point(r["lake_db"], r["lake_table"], served["path"])
-        return plan
+        mirrors, log = (mirrors if mirrors is not None else self.mirrors), (refresh_log if refresh_log is not None else self.refresh_log)
+        folder = F.regexp_replace("path", "/[^/]*$", "")
+        served = log.where("path IS NOT NULL").groupBy("table_id", folder.alias("folder")).agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version"))
+        names = mirrors.groupBy("table_id", "lake_db", "lake_table").agg(F.first("lake_location").alias("lake_location"))
+        shared = F.count(F.lit(1)).over(Window.partitionBy("table_id")) > 1
+        kept = (names.withColumn("shared", shared).join(served, "table_id")
+                .groupBy("table_id", "lake_db", "lake_table", "lake_location", "shared")
+                .agg(F.array_sort(F.collect_list(F.struct("version", "folder", "path"))).alias("snapshots")))
+
+        def serve(row) -> None:
+            own = [s["path"] for s in row["snapshots"] if not row["shared"] or s["folder"] == self.snapshot_folder(row.asDict())]
+            if own and lake.is_committed(self.spark, own[-1]):
+                self._serve(row["lake_db"], row["lake_table"], own[-1])
+
+        side_by_side(serve, kept.toLocalIterator())
+        return freshness.session_recover_plan(mirrors, log)
 
     def schema_drift(self) -> DataFrame:
         """Columns that differ between each served snapshot and its source, before a refresh.
 
-        One row per (table_id, column_name) that was added at the source, removed from it, or
-        whose type changed: (table_id, column_name, lake_type, source_type, change).  Only
-        schemas are read: the JDBC source answers with its result metadata, the snapshot with
-        its Parquet footers.  Mirrors without a snapshot or whose source fails are skipped.
+        One row per (lake table, column_name) that was added at the source, removed from it, or
+        whose type changed: (table_id, lake_db, lake_table, column_name, lake_type, source_type,
+        change).  Only schemas are read: the JDBC source answers with its result metadata, the
+        snapshot with its Parquet footers.  Mirrors without a snapshot or whose source fails are
+        skipped.
         """
-        served = freshness.served_snapshots(self.refresh_log).select("table_id", "path")
-        names = self.mirrors.dropDuplicates(["table_id"]).join(served, "table_id")
-        sources = self._sources()
-        out = []
-        for r in names.toLocalIterator():
+        mirrors, sources = self._by_name(self.mirrors), self._sources()
+
+        def changes(pair) -> list[tuple]:
+            m, state = pair
             try:
-                source = sources[r["conn_id"]].read(r["source_table"], r["read_options"]).schema
+                source = sources[m["conn_id"]].read(m["source_table"], m["read_options"]).schema
             except Exception:
-                continue
-            lake_types = {f.name: f.dataType.simpleString() for f in self.spark.read.parquet(r["path"]).schema}
-            source_types = {f.name: f.dataType.simpleString() for f in source}
-            for col in list(lake_types) + [c for c in source_types if c not in lake_types]:
-                lt, st = lake_types.get(col), source_types.get(col)
-                change = "added" if lt is None else "removed" if st is None else "retyped" if lt != st else None
-                if change:
-                    out.append((r["table_id"], col, lt, st, change))
-        return self.spark.createDataFrame(
-            out, "table_id string, column_name string, lake_type string, source_type string, change string")
+                return []
+            if state["path"] is None:
+                return []
+            lake_types, source_types = ({f.name: f.dataType.simpleString() for f in schema}
+                                        for schema in (self.spark.read.parquet(state["path"]).schema, source))
+            kinds = {c: "added" if c not in lake_types else "removed" if c not in source_types else "retyped"
+                     for c in lake_types | source_types if lake_types.get(c) != source_types.get(c)}
+            return [(m["table_id"], m["lake_db"], m["lake_table"], c, lake_types.get(c), source_types.get(c), kind) for c, kind in kinds.items()]
+
+        found = side_by_side(changes, zip(mirrors, self.states(mirrors)))
+        return self.spark.createDataFrame([row for rows in found for row in rows], (
+            "table_id string, lake_db string, lake_table string, column_name string, lake_type string, source_type string, change string"))
 
     def check_sources(self, mirrors: DataFrame | None = None) -> DataFrame:
-        """Count every source of ``mirrors`` (default: the registry); failures are reported."""
-        mirrors = self.mirrors if mirrors is None else mirrors
-        out = []
+        """Count every source of ``mirrors`` (default: the registry), side by side; failures are reported."""
         sources = self._sources()
-        for r in mirrors.select("conn_id", "source_table", "read_options").dropDuplicates(
-                ["conn_id", "source_table"]).toLocalIterator():
+
+        def counted(r) -> tuple:
             try:
                 if r["conn_id"] not in sources:
                     raise MirrorError(f"connection {r['conn_id']!r} is not registered")
-                n = sources[r["conn_id"]].read(r["source_table"], r["read_options"]).count()
-                out.append((r["source_table"], True, n, None))
+                return r["source_table"], True, sources[r["conn_id"]].read(r["source_table"], r["read_options"]).count(), None
             except Exception as exc:
-                out.append((r["source_table"], False, None,
-                            (str(exc).strip().splitlines() or [type(exc).__name__])[0] or type(exc).__name__))
-        return self.spark.createDataFrame(out, "source string, ok boolean, n_rows long, error string")
+                return r["source_table"], False, None, first_line(exc)
+
+        wanted = (self.mirrors if mirrors is None else mirrors).dropDuplicates(["conn_id", "source_table"])
+        return self.spark.createDataFrame(side_by_side(counted, wanted.toLocalIterator()), "source string, ok boolean, n_rows long, error string")
+
+
+def bound(sql_text: str, places: list[tuple[Relation, str]]) -> str:
+    """``sql_text`` with some of its relations replaced by Parquet folders, under the names they had."""
+    for relation, path in sorted(places, key=lambda place: -place[0].start):
+        alias = "" if relation.has_alias else f" AS {_quote(relation.parts[-1])}"
+        sql_text = f"{sql_text[:relation.start]}parquet.{_quote(path)}{alias}{sql_text[relation.stop:]}"
+    return sql_text

@@ -45,6 +45,15 @@ def list_versions(spark: SparkSession, folder: str, committed: bool = True) -> l
     return sorted(out)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that a Spark job finished writing; a store that cannot be reached counts as none."""
+    try:
+        fs, at, jvm = _fs(spark, f"{path}/_SUCCESS")
+        return fs.exists(at)
+    except Exception:
+        return False
+
+
 def version_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/{_PREFIX}{version:06d}"
 
