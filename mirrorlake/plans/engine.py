@@ -162,8 +162,7 @@ class Lake:
         return self.spark.createDataFrame(counts, "registry string, n_rows long, n_columns int")
 
     def _current_folder(self, name: str) -> str:
-        folder = self.registry_path(name)
-        return lake.version_path(folder, lake.current_version(self.spark, folder))
+        return list(lake.version_folders(self.spark, self.registry_path(name)).values())[-1]
 
     def _append(self, name: str, rows: DataFrame) -> None:
         with self._lock:
@@ -186,7 +185,7 @@ class Lake:
         known = self.connections.select(config_fingerprint().alias("fingerprint"), F.lit(True).alias("known")).distinct()
         batch = cut(
             payloads.withColumn("fingerprint", config_fingerprint()).groupBy("fingerprint")
-            .agg(F.count(F.lit(1)).alias("n_payloads"), F.min_by(F.struct(*fields), "conn_id").alias("config"))
+            .agg(F.count(F.lit(1)).alias("n_payloads"), F.min_by(F.struct(*fields), F.struct("conn_id")).alias("config"))
             .withColumn("conn_id", F.concat(F.lit("conn-"), F.substring("fingerprint", 1, 20)))
             .join(known, "fingerprint", "left"))
 
@@ -400,12 +399,16 @@ class Lake:
     # -- copies -----------------------------------------------------------------------------
 
     def _clone(self, m: dict, source) -> tuple | None:
-        """Create the empty lake table of a mirror and return its log row; None if the lake has the table."""
+        """Create the empty lake table of a mirror and return its log row; None if the lake has its copies already."""
         if self.check_name(m["lake_db"], m["lake_table"]):
             return None
-        path = lake.version_path(self.snapshot_folder(m), 0)
-        if not lake.is_committed(self.spark, path):
-            source.read(m["source_table"], m["read_options"]).limit(0).write.mode("overwrite").parquet(path)
+        folder = self.snapshot_folder(m)
+        kept = list(lake.version_folders(self.spark, folder).values())
+        if kept:
+            self._serve(m["lake_db"], m["lake_table"], kept[-1])
+            return None
+        lake.write_version_at(source.read(m["source_table"], m["read_options"]).limit(0), folder, 0)
+        path = lake.version_folders(self.spark, folder)[0]
         self._serve(m["lake_db"], m["lake_table"], path)
         return m["table_id"], 0, as_time(None), "CREATE TABLE AS SELECT", None, path, 0
 

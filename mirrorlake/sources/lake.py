@@ -5,8 +5,13 @@ whole new content into the next number; Spark's committer drops ``_SUCCESS`` the
 job succeeded, and readers take the highest number that has it.  So a new version is seen all at
 once, a failed write is never seen, and the previous version stays readable (DataFrames built on
 it keep working) until somebody removes it.  One writer per folder at a time is assumed.
+
+Nothing is overwritten: when a failed attempt left a folder behind, the same version is written beside it
+as ``v=000002-1``.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlake.plans.lineage import checkpoint_root
@@ -30,19 +35,25 @@ def _fs(spark: SparkSession, folder: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def list_versions(spark: SparkSession, folder: str, committed: bool = True) -> list[int]:
-    """Version numbers present in ``folder`` (only committed ones by default), ascending."""
+def version_folders(spark: SparkSession, folder: str, committed: bool = True) -> dict[int, str]:
+    """The folder of each version in ``folder`` (only committed ones by default), ascending."""
     fs, path, jvm = _fs(spark, folder)
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+        number = name[len(_PREFIX):].partition("-")[0]
+        if status.isDirectory() and name.startswith(_PREFIX) and number.isdigit():
             if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 continue
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+            out[int(number)] = f"{folder.rstrip('/')}/{name}"
+    return dict(sorted(out.items()))
+
+
+def list_versions(spark: SparkSession, folder: str, committed: bool = True) -> list[int]:
+    """Version numbers present in ``folder`` (only committed ones by default), ascending."""
+    return list(version_folders(spark, folder, committed))
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -76,28 +87,29 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
-def write_version_at(df: DataFrame, folder: str, version: int) -> bool:
+def write_version_at(df: DataFrame, folder: str, version: int, **options) -> bool:
     """Write ``df`` as version ``version`` unless that version is already committed.
 
-    Used by streaming upserts, whose version is the micro-batch id plus one: a batch that is run
-    again after a failure finds its version committed and leaves it as it is.  Returns whether
-    it wrote.  A folder of the same number without ``_SUCCESS`` is a failed attempt of this same
-    write and is replaced.
+    Used where the number tells what the version holds, such as a micro-batch: one that is run again
+    after a failure finds its version committed and leaves it as it is.  Returns whether it wrote.
     """
-    if version in list_versions(df.sparkSession, folder):
+    spark = df.sparkSession
+    if version in list_versions(spark, folder):
         return False
-    df.write.mode("overwrite").parquet(version_path(folder, version))
+    fs, _, jvm = _fs(spark, folder)
+    first = version_path(folder, version)
+    names = chain([first], (f"{first}-{k}" for k in count(1)))
+    df.write.mode("errorifexists").parquet(next(n for n in names if not fs.exists(jvm.org.apache.hadoop.fs.Path(n))), **options)
     return True
 
 
 def read_current(spark: SparkSession, folder: str, schema=None, below: int | None = None) -> DataFrame | None:
     """The highest committed version of ``folder`` (below ``below`` if given), or None."""
-    versions = [v for v in list_versions(spark, folder) if below is None or v < below]
-    version = versions[-1] if versions else None
-    if version is None:
+    paths = [path for v, path in version_folders(spark, folder).items() if below is None or v < below]
+    if not paths:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(folder, version))
+    return reader.parquet(paths[-1])
 
 
 def write_and_read(df: DataFrame, folder: str) -> DataFrame:
