@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import DEFAULT_NOW
 from mirrorlake.operators import freshness, reads, registry, runs, storage, views
-from mirrorlake.sources import lake
+from mirrorlake.sources import files, lake
 from mirrorlake.tables import Tables
 
 
@@ -217,8 +217,10 @@ def approx_run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return runs.approx_run_duration_quantiles(t.refresh_runs, t.mirrors)
 
 
-def storage_register(spark: SparkSession, folder: str) -> DataFrame:
-    return storage.grants(Tables(spark, folder).storage_registrations)
+def user_file_list(spark: SparkSession, folder: str, user: str = "svc_reporting", storage_name: str | None = None) -> DataFrame:
+    """Files and folders of the storages that ``user`` may open; a named storage the user may not open is refused."""
+    t = Tables(spark, folder)
+    return files.user_file_list(t.file_inventory, t.storage_registrations, t.memberships, user, storage_name)
 
 
 def grant_effective(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +265,18 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or f"{lake.lake_root(spark)}/{name}"
 
 
+def storage_register(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the grants of registrations that the grants table lacks; returns those of all given registrations."""
+    out = _out(spark, out, "registry/storage_grants")
+    given = storage.grants(Tables(spark, folder).storage_registrations)
+    known = lake.read_current(spark, out)
+    if known is None:
+        return lake.write_and_read(given, out)
+    new = given.join(known, ["reg_seq", "group_name"], "left_anti").select(*storage.GRANT_COLUMNS)
+    new.write.mode("append").parquet(list(lake.version_folders(spark, out).values())[-1])
+    return lake.read_current(spark, out).join(given, ["reg_seq", "group_name"], "left_semi").select(*storage.GRANT_COLUMNS)
+
+
 def schedule_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine mirrors rows whose cutoff would be refused at registration."""
     bad = freshness.schedule_violations(Tables(spark, folder).mirrors)
@@ -283,9 +297,14 @@ def log_checkpoint(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def session_recover(spark: SparkSession, folder: str) -> DataFrame:
-    """Per registered mirror id, the snapshot the refresh log says to serve."""
+    """Serve every lake name from the refresh log alone; returns the snapshot of each registered mirror id.
+
+    Names whose snapshot folder cannot be found are left out.
+    """
+    from mirrorlake.plans.engine import Lake
+
     t = Tables(spark, folder)
-    return freshness.session_recover_plan(t.mirrors, t.refresh_log)
+    return Lake(spark).recover(t.mirrors, t.refresh_log)
 
 
 def registry_compact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

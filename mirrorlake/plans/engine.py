@@ -218,7 +218,7 @@ class Lake:
 
         Refused: 'duplicate' (the registry has this triple), 'orphan' (no payload names a registered
         connection), 'bad_schedule' (cutoff fields are not 0-23 / 0-59 as one or two digits),
-        'unreachable' (the source cannot be counted) and 'name_taken' (the lake name, compared
+        'unreachable' (the source cannot be counted, or the lake location not written) and 'name_taken' (the lake name, compared
         case-insensitively, belongs to a registered mirror, to one of this batch that comes first by
         its triple, or to a table that is no mirror).  The rest get an empty clone of the source
         schema as version 0, and are appended to the registry.
@@ -261,19 +261,22 @@ class Lake:
         accepted = decided.where("status = 'registered'")
 
         def clone(row) -> tuple | None:
-            m = row["row"].asDict()
+            m, refused = row["row"].asDict(), None
             try:
-                return self._clone(m, sources[m["conn_id"]]), (m["source_table"], m["lake_db"], m["lake_table"], True)
+                logged = self._clone(m, sources[m["conn_id"]])
             except MirrorError:
-                return None, (m["source_table"], m["lake_db"], m["lake_table"], False)
+                logged, refused = None, "name_taken"
+            except Exception:  # its lake location cannot be written
+                logged, refused = None, "unreachable"
+            return logged, (m["source_table"], m["lake_db"], m["lake_table"], refused)
 
         clones = side_by_side(clone, accepted.select("row").toLocalIterator())
-        made = self.spark.createDataFrame([c for _, c in clones], "source_table string, lake_db string, lake_table string, made boolean")
+        made = self.spark.createDataFrame([c for _, c in clones], "source_table string, lake_db string, lake_table string, refused string")
         self._append("refresh_log", self.spark.createDataFrame([row for row, _ in clones if row], schemas.REFRESH_LOG))
-        self._append("mirrors", accepted.join(made.where("made"), key, "left_semi").select("row.*"))
+        self._append("mirrors", accepted.join(made.where("refused IS NULL"), key, "left_semi").select("row.*"))
         return decided.join(made, key, "left").select(
             *key, "n_payloads", "conn_found", "schedule_ok", "lake_name_shared",
-            F.when(~F.col("made"), "name_taken").otherwise(F.col("status")).alias("status"))
+            F.coalesce("refused", "status").alias("status"))
 
     def register_mirror(self, **payload) -> None:
         """Register one mirror; raises :class:`DuplicateError`, or :class:`MirrorError` with what was refused."""
@@ -565,10 +568,16 @@ class Lake:
                 .groupBy("table_id", "lake_db", "lake_table", "lake_location", "shared")
                 .agg(F.array_sort(F.collect_list(F.struct("version", "folder", "path"))).alias("snapshots")))
 
+        stores = {}  # whether the store of a path can be reached at all
+
         def serve(row) -> None:
             own = [s["path"] for s in row["snapshots"] if not row["shared"] or s["folder"] == self.snapshot_folder(row.asDict())]
-            if own and lake.is_committed(self.spark, own[-1]):
-                self._serve(row["lake_db"], row["lake_table"], own[-1])
+            if own:
+                store = own[-1].partition("://")[0] + own[-1].partition("://")[2].partition("/")[0]
+                if store not in stores:
+                    stores[store] = lake.is_reachable(self.spark, own[-1])
+                if stores[store] and lake.is_committed(self.spark, own[-1]):
+                    self._serve(row["lake_db"], row["lake_table"], own[-1])
 
         side_by_side(serve, kept.toLocalIterator())
         return freshness.session_recover_plan(mirrors, log)

@@ -56,15 +56,22 @@ def list_versions(spark: SparkSession, folder: str, committed: bool = True) -> l
     return list(version_folders(spark, folder, committed))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder that a Spark job finished writing; a store that cannot be reached counts as none."""
+def is_reachable(spark: SparkSession, path: str) -> bool:
+    """Whether the store that ``path`` lies in is known to this session and answers."""
     try:
-        fs, at, jvm = _fs(spark, f"{path}/_SUCCESS")
-        return fs.exists(at)
+        fs, at, _ = _fs(spark, path)
+        fs.exists(at)
+        return True
     except Exception:
         return False
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that a Spark job finished writing."""
+    fs, at, _ = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(at)
+
+
 def version_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/{_PREFIX}{version:06d}"
 

@@ -27,7 +27,7 @@ from mirrorlake.streaming.upsert import (
 )
 
 # Part of every default result and checkpoint folder: a new layout of state starts afresh.
-STATE_LAYOUT = "s1"
+STATE_LAYOUT = "s2"
 
 
 def _folders(spark, name, source, out, checkpoint):
@@ -58,29 +58,14 @@ def latest_refresh_stream(spark: SparkSession, log_path: str, out: str | None =
 def staleness_stream(spark: SparkSession, mirrors: DataFrame, log_path: str, now=DEFAULT_NOW,
                      out: str | None = None, checkpoint: str | None = None,
                      max_files: int | None = None) -> DataFrame:
-    """Keep every registered mirror's staleness at ``now`` current as the refresh log grows.
+    """Every registered mirror's staleness at ``now``, while the refresh log grows.
 
-    The result starts as the verdicts with an empty log (every mirror never refreshed); each
-    micro-batch recomputes only the mirrors whose latest stamped version changed.
+    Only the latest stamps are kept by the stream.  They are judged when read, so each call may ask
+    for another time and sees mirrors registered since.
     """
-    out, checkpoint = _folders(spark, "staleness", log_path, out, checkpoint)
-    keys = ["table_id", "etl_hour", "etl_minutes"]
-    empty_log = spark.createDataFrame([], schemas.REFRESH_LOG)
-    if lake.current_version(spark, out) is None:
-        lake.write_version_at(freshness.staleness(mirrors, empty_log, now), out, 0)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch holds the new latest (version, stamp) of every id it changed; restated as
-        # log rows, staleness over them gives those mirrors' verdicts.
-        log_rows = batch.select("table_id", "version", F.lit(None).cast("timestamp_ntz").alias("logged_at"),
-                                F.lit(None).cast("string").alias("operation"), "stamp",
-                                F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("n_rows"))
-        changed = mirrors.join(batch.select("table_id"), "table_id", "left_semi")
-        upsert_batch(freshness.staleness(changed, log_rows, now), batch_id, out, keys)
-
-    stream = latest_stamps(read_stream(spark, log_path, schemas.REFRESH_LOG, max_files))
-    run_until_caught_up(stream, apply, checkpoint)
-    return lake.read_current(spark, out)
+    latest = latest_refresh_stream(spark, log_path, *_folders(spark, "staleness", log_path, out, checkpoint), max_files)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REFRESH_LOG if f.name not in latest.columns]
+    return freshness.staleness(mirrors, latest.select("*", *missing), now)
 
 
 def run_status_stream(spark: SparkSession, runs_path: str, out: str | None = None,
