@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mirrorlake.functions.identifiers import name_parts
 from mirrorlake.functions.schedule import DEFAULT_NOW
-from mirrorlake.operators import freshness, reads, registry, runs, storage, views
+from mirrorlake.operators import freshness, planning, reads, registry, runs, storage, views
 from mirrorlake.sources import files, lake
 from mirrorlake.tables import Tables
 
@@ -379,3 +379,31 @@ def refresh_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 def file_list(spark: SparkSession, folder: str, directory: str = "") -> DataFrame:
     """The entries of ``directory`` (default: each storage's root) in every listed storage."""
     return storage.directory_listing(Tables(spark, folder).file_inventory, directory)
+
+
+def prewarm_forecast(spark: SparkSession, folder: str, first="2024-03-18", last="2024-03-31") -> DataFrame:
+    """Reads expected of each lake table on each day, from the days before."""
+    t = Tables(spark, folder)
+    return planning.read_forecast(t.statements, t.mirrors, first, last)
+
+
+def connection_retirement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables, views, statements and users that rely on each connection."""
+    t = Tables(spark, folder)
+    return planning.connection_impact(t.connections, t.mirrors, t.view_deps, t.statements)
+
+
+def refresh_error_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed refresh runs by kind of error."""
+    return runs.error_groups(Tables(spark, folder).refresh_runs)
+
+
+def jdbc_partitioned_copy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly the range reads of each copy were spread."""
+    return planning.partition_balance(Tables(spark, folder).copy_partitions)
+
+
+def view_restore_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages in which the lake views can be re-created."""
+    t = Tables(spark, folder)
+    return views.restore_plan(t.view_deps, t.mirrors)

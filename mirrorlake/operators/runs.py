@@ -141,3 +141,11 @@ SELECT r.run_id, r.table_id, r.stmt_id, r.submitted_at, r.life_cycle_state, r.re
 FROM ranked r JOIN counts c USING (run_id)
 WHERE r.rn = 1
 """
+
+
+def error_groups(refresh_runs: DataFrame) -> DataFrame:
+    """Failed runs by kind of error: the message's first line, with every word that holds a digit replaced by '#'."""
+    kind = F.regexp_replace(F.substring_index("state_message", "\n", 1), "[A-Za-z_]*[0-9][A-Za-z0-9_]*", "#")
+    return (run_outcomes(refresh_runs).where("result_state = 'FAILED'").groupBy(kind.alias("error_kind"))
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.count_distinct("table_id").alias("n_mirrors"),
+                 F.min("submitted_at").alias("first_seen"), F.max("submitted_at").alias("last_seen")))

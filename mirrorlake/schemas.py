@@ -54,6 +54,11 @@ FILE_INVENTORY = _struct(
 
 VIEW_DEPS = _struct(("view_db", _S), ("view_name", _S), ("ref_name", _S))
 
+COPY_PARTITIONS = _struct(
+    ("table_id", _S), ("version", _L), ("path", _S), ("partition_no", _L), ("attempt", _L), ("lower_key", _L), ("upper_key", _L),
+    ("min_key", _L), ("max_key", _L), ("n_rows", _L), ("started_at", _TS), ("ended_at", _TS),
+)
+
 BY_NAME = {
     "connections": CONNECTIONS,
     "mirrors": MIRRORS,
@@ -64,4 +69,5 @@ BY_NAME = {
     "storage_registrations": STORAGE_REGISTRATIONS,
     "file_inventory": FILE_INVENTORY,
     "view_deps": VIEW_DEPS,
+    "copy_partitions": COPY_PARTITIONS,
 }
