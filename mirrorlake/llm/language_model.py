@@ -5,12 +5,17 @@ latent states emit classes, and a class emits its words as often as the corpus h
 
     P(text) = P(classes by the Markov model) * product of P(word | class)
 
-is a true probability of the whole text.  Words are counted over all training texts.  Baum-Welch
-starts from a small sample; every later round sums expected counts over all training texts, task by
-task.  Long texts are learned in runs of ``RUN`` words, but scored whole, by the scaled forward
-recursion.  Counts of the most frequent words are sent to every task; all others are joined.
+for a text of words seen in training.  A class keeps the share of one more word back, which each unseen
+word gets in full, so texts with several different unseen words are rated a little too high.
 
-Tokens are the words of a text and one end.  Null, empty and blank texts are just the end.
+Words are counted over all training texts.  Baum-Welch starts from a small sample; every later round
+sums expected counts over all training texts, task by task.  Long texts are worked on in runs of
+``RUN`` words side by side: products of each run's steps first tell with which states it begins and
+ends.  Texts are scored whole, by the scaled forward recursion.  Counts of the most frequent words are
+sent to every task; all others are joined.
+
+Tokens are the words of a text and one end.  Null, empty and blank texts are just the end.  Repeated
+rows and ids each get their own row.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ STATES = 8
 OWN_CLASSES, SHARED_CLASSES = 4096, 4096
 #: Words whose counts every task holds.
 HELD_WORDS = 1 << 17
-RUN = 256
+RUN = 2048
 FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 1_000, 12, 2
 
 
@@ -129,13 +134,40 @@ def forward(model: Markov, seen: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found
 
 
-def expected_counts(model: Markov, seen: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions over the sequences."""
+def edges(model: Markov, seen: np.ndarray, starts: np.ndarray, continues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of a text: the states it begins with, given all before, and what follows it, by its first state.
+
+    Runs that continue the one before them are marked.  A run's steps multiply to one matrix, for all
+    runs at once; only these matrices are then gone through in order.
+    """
+    enter, after = np.tile(model.start, (len(continues), 1)), np.ones((len(continues), STATES))
+    parts = np.flatnonzero(continues | np.append(continues[1:], False))
+    lengths = np.diff(starts)[parts]
+    order = np.argsort(-lengths, kind="stable")
+    begins, steps = starts[:-1][parts][order], np.tile(np.eye(STATES), (len(parts), 1, 1))
+    for t, n in enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")):
+        step = (steps[:n] * model.emit[seen[begins[:n] + t]][:, None]) @ model.move
+        steps[:n] = step / step.sum(axis=(1, 2), keepdims=True)
+    of = dict(zip(parts[order].tolist(), steps))
+    for k in np.flatnonzero(continues).tolist():
+        enter[k] = enter[k - 1] @ of[k - 1]
+        enter[k] /= enter[k].sum()
+    for k in np.flatnonzero(continues)[::-1].tolist():
+        last = k + 1 == len(continues) or not continues[k + 1]
+        after[k - 1] = of[k] @ (np.ones(STATES) if last else after[k])
+        after[k - 1] /= after[k - 1].sum()
+    return enter, after
+
+
+def expected_counts(model: Markov, seen: np.ndarray, starts: np.ndarray, continues: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch: expected starts, moves and emissions over the sequences, some of which may continue the one before."""
     lengths = np.diff(starts)
+    continues = np.zeros(len(lengths), bool) if continues is None else continues
+    enter, after = edges(model, seen, starts, continues)
     order = np.argsort(-lengths, kind="stable")
     begins, active = starts[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     ahead, scales = np.zeros((len(seen), STATES), "float32"), []
-    state = np.tile(model.start, (len(order), 1))
+    state = enter[order]
     for t, n in enumerate(active):
         state = state[:n] * model.emit[seen[begins[:n] + t]]
         scales.append(state.sum(axis=1))
@@ -143,6 +175,13 @@ def expected_counts(model: Markov, seen: np.ndarray, starts: np.ndarray) -> tupl
         ahead[begins[:n] + t] = state
         state = state @ model.move
     moves, back = np.zeros((STATES, STATES)), np.ones((len(order), STATES))
+    followed = np.append(continues[1:], False)[order] if len(order) else continues
+    if followed.any():  # the move into the next run
+        final, later = ahead[(begins + lengths[order] - 1)[followed]], after[order][followed]
+        ways = later @ model.move.T
+        total = (final * ways).sum(axis=1, keepdims=True)
+        moves += final.T @ (later / total)
+        back[followed] = ways / total
     for t in range(len(active) - 1, 0, -1):
         n, at = active[t], begins[:active[t]] + t
         later = model.emit[seen[at]] * back[:n] / scales[t][:, None]
@@ -151,7 +190,7 @@ def expected_counts(model: Markov, seen: np.ndarray, starts: np.ndarray) -> tupl
         back[:n] = later @ model.move.T
     if len(active):
         ahead[begins[:active[0]]] *= back[:active[0]]
-    first = ahead[begins[:active[0]]].sum(axis=0) if len(active) else np.zeros(STATES)
+    first = ahead[starts[:-1][~continues & (lengths > 0)]].sum(axis=0)
     emissions = np.column_stack([np.bincount(seen, ahead[:, k], len(model.emit)) for k in range(STATES)])
     return first, moves * model.move, emissions
 
@@ -163,10 +202,11 @@ def _estimate(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> Ma
     return Markov(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0))
 
 
-def _runs(starts: np.ndarray) -> np.ndarray:
-    """Bounds of runs of at most ``RUN`` tokens that do not cross texts."""
+def _runs(starts: np.ndarray, size: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of runs of at most ``size`` tokens that do not cross texts, and which of them continue a text."""
     steps = np.arange(starts[-1] + 1)
-    return steps[((steps - np.append(np.repeat(starts[:-1], np.diff(starts)), 0)) % RUN == 0) | (steps == starts[-1])]
+    bounds = steps[((steps - np.append(np.repeat(starts[:-1], np.diff(starts)), 0)) % size == 0) | (steps == starts[-1])]
+    return bounds, ~np.isin(bounds[:-1], starts)
 
 
 def _baum_welch(docs: DataFrame, counts: Counts, model: Markov | None) -> Markov:
@@ -184,7 +224,7 @@ def _baum_welch(docs: DataFrame, counts: Counts, model: Markov | None) -> Markov
             words = _words(piece.column("text"))
             classes, _ = _classes(words.vocabulary, held, own)
             seen, starts = _sequences(classes[words.codes], words.starts, end_class)
-            parts.append((seen, _runs(starts)))
+            parts.append((seen, *_runs(starts)))
             if rounds == 1:
                 found = expected_counts(model, *parts.pop())
                 total = found if total is None else tuple(a + b for a, b in zip(total, found))
@@ -209,7 +249,7 @@ def train(docs: DataFrame) -> tuple[Counts, Markov]:
     """Word counts and Markov model of the ``text`` of all rows."""
     counts = count_words(docs)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    sample = docs.where(turn < min(1.0, FIRST_TEXTS / max(counts.texts, 1)) * (1 << 20)).coalesce(1)
+    sample = docs.where(turn < min(1.0, FIRST_TEXTS / max(counts.texts, 1)) * (1 << 20)).select("text").repartition(1)  # only the sample goes to one task
     model = _baum_welch(sample, counts, None)
     for _ in range(ROUNDS):
         model = _baum_welch(docs, counts, model)
@@ -233,25 +273,26 @@ def score(docs: DataFrame, counts: Counts, model: Markov) -> DataFrame:
             codes, owner, tokens = words.codes, words.owners, words.counts + 1
             likely = forward(model, *_sequences(classes[codes], words.starts, end_class)) / np.log(10)
             known = np.bincount(owner, at[codes] >= 0, size).astype("int64") + (texts > 0)
-            doc_id = piece.column("doc_id")
+            row, doc_id = piece.column("row"), piece.column("doc_id")
             yield pa.record_batch({
-                "doc_id": doc_id, "word": [f" {i}" for i in range(size)],  # no word holds a blank: these meet no count
+                "row": row, "doc_id": doc_id, "word": [f" {i}" for i in range(size)],  # no word holds a blank: these meet no count
                 "times": np.zeros(size, "int64"), "n_tokens": tokens, "n_known": known,
                 "base_score": np.bincount(owner, logs[codes], size) + np.log10(texts + 0.5) - tokens * room,
                 "score": likely + np.bincount(owner, inner[codes], size)})
             rare = at[codes] < 0
             cells, times = np.unique(owner[rare].astype("int64") << 32 | codes[rare], return_counts=True)
             none, zero = np.zeros(len(cells), "int64"), np.zeros(len(cells))
-            yield pa.record_batch({"doc_id": doc_id.take(pa.array(cells >> 32)), "word": words.vocabulary.take(pa.array(cells & 0xFFFFFFFF)),
+            yield pa.record_batch({"row": row.take(pa.array(cells >> 32)), "doc_id": doc_id.take(pa.array(cells >> 32)), "word": words.vocabulary.take(pa.array(cells & 0xFFFFFFFF)),
                                    "times": times, "n_tokens": none, "n_known": none, "base_score": zero, "score": zero})
 
-    parts = map_arrow(docs, ["doc_id", "text"], run, "doc_id long, word string, times long, n_tokens long, n_known long, "
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))  # ids may repeat
+    parts = map_arrow(docs, ["row", "doc_id", "text"], run, "row long, doc_id long, word string, times long, n_tokens long, n_known long, "
                       "base_score double, score double").join(counts.table, "word", "left")
     rest = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
+    return parts.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n").isNull(), 0).otherwise(F.col("times"))).alias("n_known"),
-        F.sum(F.col("base_score") + rest).alias("base_score"), F.sum(F.col("score") + rest).alias("score"))
+        F.sum(F.col("base_score") + rest).alias("base_score"), F.sum(F.col("score") + rest).alias("score")).drop("row")
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:

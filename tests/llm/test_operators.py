@@ -87,7 +87,7 @@ def test_leaks_tolerate_a_replaced_word(spark, odd_docs, no_docs):
     texts = [f"before {item} after", item.replace("golf", "tennis").upper(), "alpha bravo charlie delta and nothing else of it at all here", item[40:]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["overlap"] for r in decontamination.leaks(docs, items).collect()}
-    assert found == {(0, 1): 16, (1, 1): 13}
+    assert found == {(0, 1): 16, (1, 1): 14}
     assert decontamination.leaks(odd_docs, items).count() == decontamination.leaks(no_docs, items).count() == 0
     assert decontamination.leaks(docs, items.limit(0)).count() == 0
 
