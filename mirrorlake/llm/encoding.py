@@ -171,7 +171,9 @@ def spaced_units(texts: pa.Array) -> Words:
 
     No match of ``PATTERN`` reaches over such a cut, so the distinct units can be split alone.
     """
-    mark = next(c for c in map(chr, range(0xFDD0, 0xFDF0)) if not pc.any(pc.match_substring(texts, c)).as_py())
+    mark = next((c for c in map(chr, range(0xFDD0, 0xFDF0)) if not pc.any(pc.match_substring(texts, c)).as_py()), None)
+    if mark is None:  # texts that hold every such character stay whole
+        return flat_words(pa.array([[text] for text in texts.to_pylist()], pa.list_(pa.string())))
     rough = pc.match_substring_regex(texts, pattern=r"[\s\pZ\x{85}\x{0B}][ \n]")
     marked = pc.replace_substring(pc.replace_substring(texts, " ", mark + " "), "\n", mark + "\n")
     if pc.any(rough).as_py():  # runs of white space stay whole

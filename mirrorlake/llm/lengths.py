@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mirrorlake.llm.encoding import PATTERN, default_ranks, read_ranks
 from mirrorlake.llm.text import map_arrow, pieces
+from mirrorlake.plans.lineage import cut
 from mirrorlake.tables import read_table
 
 BLOCK = 1024
@@ -44,7 +45,7 @@ def length_totals(lengths: DataFrame) -> DataFrame:
     the total when every document is cut at the limit, ``tokens_cut`` the rest.
     """
     histogram = lengths.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count("*").alias("n_docs"))
-    histogram = histogram.withColumn("block", F.floor(F.col("context_limit") / BLOCK))
+    histogram = cut(histogram.withColumn("block", F.floor(F.col("context_limit") / BLOCK)))  # used twice, made once
     tokens = F.col("context_limit") * F.col("n_docs")
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,7 +1,9 @@
 """Licence scans: exact phrases, and an exact set-similarity join of text blocks with notice templates.
 
 A block is a run of consecutive words, half as long again as the template, wherever lines end.  A
-template is found in it when the block holds at least ``CONTAINMENT`` of the template's distinct words.  Words are ordered by how often the whole corpus has them, rarest first.
+template is found in it when the block holds at least ``CONTAINMENT`` of the template's distinct words, and
+none of the words that tell a more specific licence from it.  Words are ordered by how often the whole
+corpus has them, rarest first.
 A block can only reach the threshold if it holds one of the template's first words in that order
 (prefix filter), has enough words of templates at all (length filter), and enough of them from the
 first shared word on (positional filter).  What passes is counted exactly, so no block is missed.
@@ -25,7 +27,7 @@ from mirrorlake.tables import read_table
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose places are counted, with the label each gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Sentences by which common licences are granted, with their labels.
+#: Sentences by which common licences are granted, or names of them, with their labels.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("mit", "released under the mit license"),
@@ -38,8 +40,18 @@ TEMPLATES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-nd", "creative commons attribution noderivatives"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives"),
     ("cc0", "dedicated to the public domain under cc0 1 0 universal"),
 ]
+#: Words that make one licence of a family out of another: a template without them is not found where they stand.
+SPECIFIC = "nc nd sa noncommercial noderivatives sharealike lesser affero".split()
 CONTAINMENT = 0.9
 #: Words of a block for each word of the template, so that a few others may stand between.
 BLOCK_WORDS = 1.5
@@ -53,7 +65,7 @@ def _words(texts: pa.Array) -> Words:
 
 def word_order(docs: DataFrame, templates: list[tuple[str, str]]) -> list[str]:
     """The templates' words, those rarest in all texts first."""
-    wanted = sorted({word for _, text in templates for word in text.split()})
+    wanted = sorted({word for _, text in templates for word in text.split()} | set(SPECIFIC))
 
     def run(batches):
         for piece in pieces(batches):
@@ -86,19 +98,22 @@ def containing_blocks(block: np.ndarray, rank: np.ndarray, template: np.ndarray,
 
 
 def containing_texts(words: Words, at: np.ndarray, rank: np.ndarray, template: np.ndarray, length: int,
-                     threshold: float) -> tuple[np.ndarray, np.ndarray]:
+                     threshold: float, against: np.ndarray = np.zeros(0, "int64")) -> tuple[np.ndarray, np.ndarray]:
     """Texts with a run of ``length`` words that holds ``threshold`` of a template's words, and the share each run holds.
 
     ``at`` are the places of all templates' words, ``rank`` which words these are.  Runs begin at a word of
-    the template; those without any of its first words, or with too few of its words, are left out at once.
+    the template; those without any of its first words, with too few of its words, or with one of those
+    that speak ``against`` it, are left out at once.
     """
+    speaking = at[np.isin(rank, against)]
     needed = math.ceil(threshold * len(template) - 1e-9)
     mine = np.isin(rank, template)
     at, rank = at[mine], rank[mine]
     text = np.searchsorted(words.starts, at, side="right") - 1
     begin, end = np.arange(len(at)), np.searchsorted(at, np.minimum(at + length, words.starts[text + 1]))
     rare = np.concatenate([[0], np.cumsum(np.isin(rank, template[:len(template) - needed + 1]))])
-    runs = np.flatnonzero((end - begin >= needed) & (rare[end] > rare[begin]))
+    clear = np.searchsorted(speaking, at) == np.searchsorted(speaking, np.minimum(at + length, words.starts[text + 1]))
+    runs = np.flatnonzero((end - begin >= needed) & (rare[end] > rare[begin]) & clear)
     texts, shares = [np.zeros(0, "int64")], [np.zeros(0)]
     for k in range(0, len(runs), BLOCKS_AT_ONCE):
         some = runs[k:k + BLOCKS_AT_ONCE]
@@ -116,8 +131,9 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, thresh
     """Phrase places and licence labels of every text; ``score`` is the largest share of a template found."""
     templates = templates or TEMPLATES
     order = word_order(docs, templates)
-    ranked = [(label, np.array(sorted({order.index(word) for word in text.split()})), math.ceil(BLOCK_WORDS * len(text.split())))
-              for label, text in templates]
+    place = {word: k for k, word in enumerate(order)}
+    ranked = [(label, np.array(sorted({place[word] for word in text.split()})), math.ceil(BLOCK_WORDS * len(text.split())),
+               np.array([place[word] for word in SPECIFIC if word not in text.split()])) for label, text in templates]
 
     def run(batches):
         for piece in pieces(batches):
@@ -145,8 +161,8 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, thresh
             last = np.append(found, 0)[np.where(none, 0, ends - 1)]
             ranks = pc.fill_null(pc.index_in(words.vocabulary, pa.array(order)), -1).to_numpy()[words.codes]
             placed = np.flatnonzero(ranks >= 0)
-            for label, template, length in ranked:
-                texts, shares = containing_texts(words, placed, ranks[placed].astype("int64"), template, length, threshold)
+            for label, template, length, against in ranked:
+                texts, shares = containing_texts(words, placed, ranks[placed].astype("int64"), template, length, threshold, against)
                 np.maximum.at(score, texts, shares)
                 for i in np.unique(texts):
                     labels[i].add(label)

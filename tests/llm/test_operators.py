@@ -212,3 +212,18 @@ def test_pipeline_over_the_smallest_tables(spark, smallest_dir):
     assert 0 < len(rows) < len(docs) and all(r["text"] == docs[r["doc_id"]] and r["n_tokens"] == len(r["ids"]) for r in rows)
     digest = by_id(encoding.token_digests(spark, smallest_dir))
     assert all(digest[r["doc_id"]]["decoded_sha256"] == hashlib.sha256(r["text"].encode()).hexdigest() for r in rows)
+
+
+def test_licences_of_a_family_are_told_apart(spark):
+    texts = ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
+             "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+             "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "Licensed under the GNU Lesser General Public License",
+             "Creative Commons Attribution-NonCommercial 3.0, and many more words of another kind follow here"]
+    found = by_id(licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["labels"] for i in range(5)] == ["cc-by", "cc-by-sa", "cc-by-nc-nd", "gpl,lgpl", "cc-by-nc"]
+
+
+def test_texts_with_every_reserved_character_are_encoded(spark):
+    text = "".join(map(chr, range(0xFDD0, 0xFDF0))) + " two words"
+    found = encoding.encode(spark.createDataFrame([(1, text), (2, "two words")], "doc_id long, text string").coalesce(1), encoding.default_ranks())
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in found.collect()} == {1: text, 2: "two words"}
