@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlake.llm.components import components
-from mirrorlake.llm.text import map_arrow, mix, pieces, shingles, words_of
+from mirrorlake.llm.text import PIECE_BYTES, map_arrow, mix, pieces, shingles, words_of
 from mirrorlake.plans.lineage import cut
 from mirrorlake.tables import read_table
 
@@ -64,7 +64,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``registers`` of every row."""
 
     def run(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES // 4):
             owner, hashes = document_sets(piece.column("text"))
             counts = np.bincount(owner, minlength=piece.num_rows)
             full = np.flatnonzero(counts)
