@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorlake.plans.lineage import cut
 from mirrorlake.tables import read_table
 
 #: Positions with 1 count. Any two words that may be replaced are ignored together by one of them.
@@ -28,7 +29,7 @@ LEAST_WORDS = 5
 LEAST_OVERLAP = 10
 #: Words of a document's blocks.
 BLOCK = 256
-#: Seeds of the benchmark that are sent to every task; a larger benchmark is joined by shuffles.
+#: Seeds of the benchmark, or hits of them, that are sent to every task; more are joined by shuffles.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -85,10 +86,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     first = F.greatest("shift", F.lit(0))
-    hits = (seeds(docs, "doc_id", sorted(lengths)).join(wanted, "seed")
-            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-            .withColumn("block", F.floor(first / BLOCK).cast("int")))
-    aligned = blocks(docs, longest).join(hits, ["doc_id", "block"]).join(items.select("item_id", "item"), "item_id")
+    hits = cut(seeds(docs, "doc_id", sorted(lengths)).join(wanted, "seed")
+               .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+               .withColumn("block", F.floor(first / BLOCK).cast("int")))
+    hit = hits.select("doc_id").distinct()
+    if hits.count() <= BROADCAST_SEEDS:
+        hits, hit = F.broadcast(hits), F.broadcast(hit)
+    aligned = blocks(docs.join(hit, "doc_id", "left_semi"), longest).join(hits, ["doc_id", "block"]).join(items.select("item_id", "item"), "item_id")
     size = F.size("item")
     overlap = best_stretch(F.slice("words", first - F.col("block") * BLOCK + 1, size),
                            F.slice("item", F.greatest(-F.col("shift"), F.lit(0)) + 1, size), F.when(size > 2 * LEAST_OVERLAP, 2).otherwise(1))
