@@ -26,13 +26,13 @@ as never refreshed.  Methods take an id or a registry row.
 from __future__ import annotations
 
 import threading
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,10 +93,24 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def side_by_side(function: Callable, items: Iterable, at_once: int = CALLS_AT_ONCE) -> list:
-    """``function`` of every item, in threads: each starts its own Spark jobs or catalog calls."""
+def each_side_by_side(function: Callable, items: Iterable, at_once: int = CALLS_AT_ONCE) -> Iterator:
+    """``function`` of every item in their order, in threads: each starts its own Spark jobs or catalog calls.
+
+    Items are taken as threads get free, so that only a few of a long table are held at a time.
+    """
     with ThreadPoolExecutor(max_workers=max(1, at_once)) as pool:
-        return list(pool.map(function, items))
+        begun = deque()
+        for item in items:
+            begun.append(pool.submit(function, item))
+            if len(begun) >= 16 * max(1, at_once):
+                yield begun.popleft().result()
+        while begun:
+            yield begun.popleft().result()
+
+
+def side_by_side(function: Callable, items: Iterable, at_once: int = CALLS_AT_ONCE) -> list:
+    """The results of :func:`each_side_by_side` as a list."""
+    return list(each_side_by_side(function, items, at_once))
 
 
 class Lake:
@@ -370,6 +384,20 @@ class Lake:
         root = (m["lake_location"] or "").strip().rstrip("/") or f"{self.root}/snapshots"
         return f"{root}/{quote(m['table_id'], safe='')}/{quote(m['lake_db'], safe='')}.{quote(m['lake_table'], safe='')}"
 
+    def _snapshot_folders(self) -> Column:
+        """:meth:`snapshot_folder` of every row of a mirror registry."""
+        def quoted(name: str) -> Column:
+            text = F.url_encode(F.col(name))  # leaves '*' as it is, and writes a space as '+'
+            for found, wanted in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+                text = F.replace(text, F.lit(found), F.lit(wanted))
+            return text
+
+        space = r"[\s\x1c-\x1f]"
+        own = F.regexp_replace(F.coalesce("lake_location", F.lit("")), rf"(?U)^{space}+|{space}+$", "")
+        own = F.regexp_replace(own, "/+$", "")
+        root = F.when(own == "", f"{self.root}/snapshots").otherwise(own)
+        return F.concat(root, F.lit("/"), quoted("table_id"), F.lit("/"), quoted("lake_db"), F.lit("."), quoted("lake_table"))
+
     def _owns(self, full: str) -> bool | None:
         """Whether the table is this lake's own; None if there is none."""
         if not self.spark.catalog.tableExists(full):
@@ -560,26 +588,27 @@ class Lake:
         name whose snapshot folder is gone is left out.
         """
         mirrors, log = (mirrors if mirrors is not None else self.mirrors), (refresh_log if refresh_log is not None else self.refresh_log)
-        folder = F.regexp_replace("path", "/[^/]*$", "")
-        served = log.where("path IS NOT NULL").groupBy("table_id", folder.alias("folder")).agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version"))
         names = mirrors.groupBy("table_id", "lake_db", "lake_table").agg(F.first("lake_location").alias("lake_location"))
+        # Lake names that share an id are served from their own folders, others from any ('').
         shared = F.count(F.lit(1)).over(Window.partitionBy("table_id")) > 1
-        kept = (names.withColumn("shared", shared).join(served, "table_id")
-                .groupBy("table_id", "lake_db", "lake_table", "lake_location", "shared")
-                .agg(F.array_sort(F.collect_list(F.struct("version", "folder", "path"))).alias("snapshots")))
-
-        stores = {}  # whether the store of a path can be reached at all
+        names = names.withColumn("folder", F.when(shared, self._snapshot_folders()).otherwise(""))
+        written = log.where("path IS NOT NULL").withColumn("own", F.regexp_replace("path", "/[^/]*$", ""))
+        newest = (written.withColumn("folder", F.explode(F.array(F.lit(""), "own"))).groupBy("table_id", "folder")
+                  .agg(F.max_by("path", F.struct("version", "own", "path")).alias("path")))
+        served = names.join(newest, ["table_id", "folder"]).select(
+            "lake_db", "lake_table", "path", F.regexp_extract("path", "^([^:/]+:(//[^/]*)?)?", 0).alias("store"))
+        # Stores are few: those that cannot be reached are found first, and their snapshots left out.
+        stores = served.groupBy("store").agg(F.min("path").alias("path")).collect()
+        answers = side_by_side(lambda row: lake.is_reachable(self.spark, row["path"]), stores)
+        reached = [row["store"] for row, answer in zip(stores, answers) if answer]
 
         def serve(row) -> None:
-            own = [s["path"] for s in row["snapshots"] if not row["shared"] or s["folder"] == self.snapshot_folder(row.asDict())]
-            if own:
-                store = own[-1].partition("://")[0] + own[-1].partition("://")[2].partition("/")[0]
-                if store not in stores:
-                    stores[store] = lake.is_reachable(self.spark, own[-1])
-                if stores[store] and lake.is_committed(self.spark, own[-1]):
-                    self._serve(row["lake_db"], row["lake_table"], own[-1])
-
-        side_by_side(serve, kept.toLocalIterator())
+            if lake.is_committed(self.spark, row["path"]):
+                self._serve(row["lake_db"], row["lake_table"], row["path"])
+
+        if reached:
+            for _ in each_side_by_side(serve, served.where(F.col("store").isin(reached)).toLocalIterator()):
+                pass
         return freshness.session_recover_plan(mirrors, log)
 
     def schema_drift(self) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_rows import table
-from mirrorlake.plans.engine import Lake, MirrorError
+from mirrorlake.plans.engine import Lake, MirrorError, each_side_by_side
 
 
 class TablesSource:
@@ -113,6 +113,33 @@ def test_setup_keeps_rows_and_recover_serves_last_snapshot(spark, lake_with_mirr
     assert spark.table("lake.customer").count() > 0
 
 
+def test_a_long_table_is_taken_piece_by_piece():
+    taken = []
+    results = each_side_by_side(lambda n: n + 1, (taken.append(n) or n for n in range(10000)), at_once=2)
+    assert [next(results) for _ in range(3)] == [1, 2, 3]
+    assert len(taken) < 100
+    assert list(results) == list(range(4, 10001))
+
+
+def test_recover_serves_names_that_share_an_id_from_their_own_folders(spark, lake_with_mirrors, scratch):
+    lk, odd = lake_with_mirrors, "m /*~+é%"
+    own = (odd, "c1", "customer", "lake", "own", f" {scratch}/own place/ ", "6", "30", None)
+    lk._append("mirrors", table(spark, "mirrors", [_mirror(odd, "orders", "A_b"), own]))
+    assert {r[0] for r in lk.mirrors.select(lk._snapshot_folders()).collect()} == {
+        lk.snapshot_folder(r.asDict()) for r in lk.mirrors.collect()}
+    mirrors = lk.mirrors_of(odd)
+    for m in mirrors:
+        lk.refresh(m, "2024-03-10 10:00:00")
+    wanted = {m["lake_table"]: sorted(spark.table(f"lake.`{m['lake_table']}`").collect()) for m in mirrors}
+    gone = f"abfss://lake@gone.example/{odd}/v1"  # a store that this session cannot reach
+    lk._append("refresh_log", table(spark, "refresh_log", [("m1", 1, dt(2024, 1, 1), "WRITE", None, gone, 1)]))
+    for name in wanted:
+        spark.sql(f"DROP TABLE lake.`{name}`")
+    lk.recover()
+    assert {name: sorted(spark.table(f"lake.`{name}`").collect()) for name in wanted} == wanted
+    assert not spark.catalog.tableExists("lake.orders")
+
+
 def test_clone_schema_logs_version_zero(lake_with_mirrors):
     cols = lake_with_mirrors.clone_schema("m2").collect()
     assert [(c.position, c.column_name, c.data_type, c.n_rows) for c in cols] == [
