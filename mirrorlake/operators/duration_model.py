@@ -56,12 +56,13 @@ def duration_model(refresh_runs: DataFrame, refresh_log: DataFrame, mirrors: Dat
     """
     # Fitting and scoring read the rows many times: materialise them once in the checkpoint folder.
     rows = cut(training_rows(refresh_runs, refresh_log, mirrors)
+            .withColumn("connection", F.concat(F.lit("id "), "conn_id"))  # an id may be empty, the name of a feature may not
             .withColumn("log_rows", F.log1p(F.col("n_rows").cast("double")))
             .withColumn("label", F.log1p(F.col("duration_seconds").cast("double")))
             .withColumn("held_out", F.pmod(F.xxhash64("run_id", F.lit(seed)), F.lit(100)) < HELD_OUT_PERCENT))
     train, test = rows.filter(~F.col("held_out")), rows.filter("held_out")
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=["conn_id", "hour"], outputCols=["conn_ix", "hour_ix"], handleInvalid="keep"),
+        StringIndexer(inputCols=["connection", "hour"], outputCols=["conn_ix", "hour_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["conn_ix", "hour_ix"], outputCols=["conn_vec", "hour_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["log_rows", "conn_vec", "hour_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),

@@ -42,3 +42,12 @@ def test_model_learns_a_size_driven_duration(spark):
     out = {(r.model, r.split): r for r in duration_model(
         table(spark, "refresh_runs", polls), table(spark, "refresh_log", log), mirrors).collect()}
     assert out[("linear", "held_out")].rmse_log < 0.5 * out[("mean", "held_out")].rmse_log
+
+
+def test_model_takes_mirrors_without_a_connection(spark):
+    polls = [_poll(i, f"m{i % 3}", dt(2024, 1, 1 + i % 28, 6), 60 + i) for i in range(60)]
+    log = [_log(f"m{j}", 1, "2024-01-01 00:00:00", 100 * (1 + j)) for j in range(3)]
+    mirrors = table(spark, "mirrors", [(f"m{j}", conn, "s", "d", f"t{j}", None, "6", "0", None) for j, conn in enumerate(["", "c1", "c2"])])
+    out = duration_model(table(spark, "refresh_runs", polls), table(spark, "refresh_log", log), mirrors).collect()
+    assert {r.split: r.n_runs for r in out if r.model == "linear"}.keys() == {"train", "held_out"}
+    assert sum(r.n_runs for r in out if r.model == "linear") == 60
