@@ -147,3 +147,23 @@ def test_clone_schema_logs_version_zero(lake_with_mirrors):
         (4, "c_acctbal", "DOUBLE", 0), (5, "c_mktsegment", "STRING", 0)]
     log = lake_with_mirrors.refresh_log.collect()
     assert [(r.version, r.stamp) for r in log] == [(0, None)]
+
+
+def test_registration_clones_a_batch_with_few_writes(spark, lake_with_mirrors, source_tables, monkeypatch):
+    from mirrorlake.sources import lake
+
+    lk, writes = lake_with_mirrors, []
+    odd = spark.createDataFrame([], "`a b` int, `order` string, s struct<x: int, `y``z`: array<date>>")
+    tables = {f"part_{i}": odd if i % 2 else source_tables["nation"] for i in range(40)}
+    monkeypatch.setattr(lk, "source_for", lambda conn: TablesSource(tables))
+    write = lake.write_version_at
+    monkeypatch.setattr(lake, "write_version_at", lambda *args: writes.append(args) or write(*args))
+    found = lk.register_mirrors(table(spark, "mirrors", [_mirror(f"p{i}", f"part_{i}", f"part_{i}") for i in range(40)])).collect()
+    assert [r.status for r in found] == ["registered"] * 40
+    assert 2 <= len(writes) <= 16  # those begun together may each write
+    log = {r.table_id: r for r in lk.refresh_log.collect()}
+    assert len(log) == len({r.path for r in log.values()}) == 40
+    for i in (0, 1, 38, 39):
+        served = spark.table(f"lake.part_{i}")
+        assert served.schema == spark.read.parquet(log[f"p{i}"].path).schema
+        assert (served.columns, served.count()) == (tables[f"part_{i}"].columns, 0)
