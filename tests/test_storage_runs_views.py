@@ -1,5 +1,7 @@
 from datetime import datetime as dt
 
+from pyspark.sql import functions as F
+
 from table_rows import rows_of, table
 from mirrorlake.operators import runs, storage, views
 
@@ -25,6 +27,15 @@ def test_grants_and_resolution(spark):
                    "root_uri") == [("ann", "s1", "analysts", "r1"), ("bob", "s3", "Zeta", "r4")]
 
 
+def test_few_storages_and_users_with_many_pairs_are_listed_by_many_tasks(spark):
+    regs = table(spark, "storage_registrations", [_reg(n, f"s{n}", "all") for n in range(20)])
+    found = storage.storage_list(regs, table(spark, "memberships", [(f"u{n}", "all") for n in range(8000)]))
+    by_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 160000 and max(by_task) <= 80000
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def _file(path, size=10, at=dt(2024, 1, 1), is_dir=False, name="s"):
     return (name, path, size, at, is_dir)
 
