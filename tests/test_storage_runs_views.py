@@ -27,6 +27,27 @@ def test_grants_and_resolution(spark):
                    "root_uri") == [("ann", "s1", "analysts", "r1"), ("bob", "s3", "Zeta", "r4")]
 
 
+def test_users_open_a_storage_by_the_lowest_group_they_share_with_it(spark):
+    groups = [f"g{i}" for i in range(12)]
+    regs = [_reg(n, f"s{n % 40}", ",".join(g for i, g in enumerate(groups) if (n * 7 + i * i) % 5 < 2), root=f"r{n}") for n in range(80)]
+    members = [(f"u{n}", g) for n in range(60) for i, g in enumerate(groups) if (n * 3 + i * n) % 7 < 2]
+    latest = {}
+    for seq, name, kind, root, listed, *_ in regs:
+        latest |= {(g, name): root for g in listed.split(",") if g}
+    want = {}
+    for user, g in sorted(members, key=lambda m: m[1]):
+        for (group, name), root in latest.items():
+            if group == g:
+                want.setdefault((user, name), (g, root))
+    tables = table(spark, "storage_registrations", regs), table(spark, "memberships", members * 2)
+    found = storage.storage_resolve(*tables)
+    assert rows_of(found, "user_name", "storage_name", "group_name", "root_uri") == sorted((*k, *v) for k, v in want.items())
+    assert rows_of(storage.storage_list(*tables)) == sorted(want)
+    # The pairs are written as they are found: nothing groups them after the join.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_few_storages_and_users_with_many_pairs_are_listed_by_many_tasks(spark):
     regs = table(spark, "storage_registrations", [_reg(n, f"s{n}", "all") for n in range(20)])
     found = storage.storage_list(regs, table(spark, "memberships", [(f"u{n}", "all") for n in range(8000)]))
