@@ -62,3 +62,13 @@ def test_hot_mirrors_topk_orders_by_reach(spark):
                                        _mirror("c", "core", "c")])
     got = [tuple(r) for r in reads.hot_mirrors_topk(st, mirrors, k=2).orderBy("rank").collect()]
     assert got == [(1, "core", "a", 5), (2, "core", "b", 3)]
+
+
+def test_daily_mirrors_read_keeps_one_sketch_a_day(spark):
+    both = "SELECT * FROM core.a JOIN core.b ON 1=1"
+    st = table(spark, "statements", [_st(1, both), _st(1, both), _st(2, "SELECT * FROM core.a"), _st(3, "SELECT 1"),
+                                     _st(4, "SELECT * FROM core.b", at=dt(2024, 3, 11))])
+    found = reads.approx_daily_mirrors_read(st, table(spark, "mirrors", [_mirror("a", "core", "a"), _mirror("b", "core", "b")]))
+    assert rows_of(found) == [(dt(2024, 3, 10).date(), 2, 2), (dt(2024, 3, 11).date(), 1, 1)]
+    sketches = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("stmt_id" in line.partition("keys=[")[2].partition("]")[0] for line in sketches)
